@@ -18,7 +18,7 @@ from marquee.functions.access_log import PARSED_COLUMNS, file_hour, parse_access
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from marquee.operators.windows import windowed_counts
-from marquee.session import scratch_path
+from marquee.session import scratch_path, spread_to_cores
 from marquee.sources.tables import read_table
 
 PARSED_FIELDS = ["host", "timestamp", "method", "endpoint", "protocol", "status", "content_size", "event_time"]
@@ -146,7 +146,8 @@ def heavy_hitter_endpoints(log: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "access_log")
+    """The raw log, spread over the session's cores when the scan is coarse."""
+    return spread_to_cores(read_table(spark, folder, "access_log"))
 
 
 def run_parse_access_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest row count of a dimension that may be shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -64,3 +64,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_to_cores(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin a scan that arrives in fewer partitions than the session has cores.
+
+    A table stored as a few large row groups scans in a few tasks; CPU-heavy row work
+    (regular expressions) then runs on a few cores.  When the scan already has enough
+    partitions -- any large table on a cluster -- the DataFrame is returned unchanged
+    and no shuffle is added.  Counting partitions plans the scan but runs no job.
+    """
+    minimum = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= minimum:
+        return df
+    return df.repartition(minimum)
