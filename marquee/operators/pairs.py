@@ -35,7 +35,7 @@ from marquee.functions.numeric import cosine
 DEFAULT_BLOCK_ROWS = 500_000
 
 # Pair rows a block expands at a time before folding them into its partial sums.
-_PAIR_CHUNK = 4_000_000
+_PAIR_CHUNK = 1_000_000
 
 PAIR_SUMS = T.StructType(
     [
@@ -85,11 +85,12 @@ def block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     partners = np.repeat(ends, ends - starts) - np.arange(len(users)) - 1
 
     folded_keys, folded_vals = [], []
+    cum = np.cumsum(partners)
     row = 0
     while row < len(users):
         # Take whole rows until the chunk holds about _PAIR_CHUNK pair rows.
-        cum = np.cumsum(partners[row:])
-        stop = row + max(1, int(np.searchsorted(cum, _PAIR_CHUNK, side="right")))
+        done = cum[row - 1] if row else 0
+        stop = max(row + 1, int(np.searchsorted(cum, done + _PAIR_CHUNK, side="right")))
         left_rows = np.arange(row, stop)
         counts = partners[row:stop]
         left = np.repeat(left_rows, counts)
