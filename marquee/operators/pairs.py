@@ -131,8 +131,8 @@ def pair_sums(
 ) -> DataFrame:
     """``item_a < item_b, support, sum_xy, sum_xx, sum_yy`` over liked pair rows."""
     summary = liked_summary(ratings, user, item, rating, rating_above)
-    # Size the user blocks from the input: a cheap count (Parquet answers it from
-    # row-group footers) bounds the summary rows every block receives.
+    # Size the user blocks from the input: a count that decodes no columns bounds
+    # the summary rows every block receives.
     rows = ratings.count()
     blocks = max(1, math.ceil(rows / block_rows))
     blocked = summary.withColumn("block", F.pmod(F.xxhash64("user"), F.lit(blocks)))

@@ -23,6 +23,7 @@ def test_matches_reference_sql(spark, data_root, job, sql, scale):
 
 
 def test_mean_rounds_half_up(spark):
+    # Made-up members: seven with 1 friend and one with 2 average 1.125.
     rows = [(i, "m", 30, 1) for i in range(7)] + [(7, "m", 30, 2), (8, None, None, None)]
     df = spark.createDataFrame(rows, "user_id bigint, name string, age int, friends int")
     out = {r.age: r.friends_avg for r in members.friends_by_age(df).collect()}

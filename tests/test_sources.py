@@ -23,6 +23,7 @@ def test_text_fields_never_fail(spark, scratch):
 
 def test_csv_inferred_handles_bom_and_crlf(spark, scratch):
     path = os.path.join(scratch, "people", "people.csv")
+    # Made-up people rows, written with a byte-order mark and CRLF line ends.
     _write_bytes(path, "﻿user_id,name,age,friends\r\n0,Ann,33,385\r\n1,Bo,26,2\r\n".encode("utf-8"))
     df = files.scan_csv_inferred(spark, os.path.dirname(path))
     assert df.columns == ["user_id", "name", "age", "friends"]
@@ -32,6 +33,7 @@ def test_csv_inferred_handles_bom_and_crlf(spark, scratch):
 
 def test_csv_typed_nulls_bad_fields(spark, scratch):
     path = os.path.join(scratch, "purchases", "p.csv")
+    # Made-up purchases: one good row, a non-numeric amount and a short row.
     _write_bytes(path, b"44,8602,37.19\n35,5368,abc\n2\n")
     rows = [tuple(r) for r in files.scan_csv_typed(spark, os.path.dirname(path)).collect()]
     assert rows == [(44, 8602, 37.19), (35, 5368, None), (2, None, None)]
@@ -39,6 +41,7 @@ def test_csv_typed_nulls_bad_fields(spark, scratch):
 
 def test_latin1_catalogue(spark, scratch):
     path = os.path.join(scratch, "catalogue", "items.psv")
+    # A made-up catalogue row with a quoted, accented title.
     flags = "|".join(["0"] * 18 + ["1"])
     line = f'7|"Café" (1999)|01-Jan-1999||http://x.example/|{flags}\n'
     _write_bytes(path, line.encode("latin-1"))
@@ -48,6 +51,7 @@ def test_latin1_catalogue(spark, scratch):
 
 def test_tsv_ratings(spark, scratch):
     path = os.path.join(scratch, "ratings", "r.tsv")
+    # Made-up ratings, the second with a non-numeric rating.
     _write_bytes(path, b"196\t242\t3\t881250949\n186\t302\tx\t891717742\n")
     rows = [tuple(r) for r in files.scan_tsv(spark, os.path.dirname(path)).collect()]
     assert rows == [(196, 242, 3, 881250949), (186, 302, None, 891717742)]

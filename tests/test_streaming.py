@@ -41,6 +41,7 @@ def _land(spark, folder, lines):
 
 
 def _line(ts):
+    """A made-up access-log line at the given local time (UTC offset +0000)."""
     return f'1.1.1.1 - - [{ts} +0000] "GET /x HTTP/1.1" 200 10'
 
 
