@@ -27,7 +27,7 @@ def approx_distinct(
     df: DataFrame,
     group: str,
     value: str,
-    rsd: float = 0.01,
+    rsd: float = 0.02,
     exact_below: int = 100,
     estimate_name: str = "estimate",
     rows_name: str = "rows",
@@ -36,7 +36,9 @@ def approx_distinct(
 
     Groups whose sketch estimate is under ``2 * exact_below`` are recounted
     exactly; sketch errors at that size are far below a factor of two, so every
-    group with fewer than ``exact_below`` distinct values is exact.
+    group with fewer than ``exact_below`` distinct values is exact.  ``rsd=0.02``
+    keeps about 95% of large groups within 4% while holding each partial sketch to
+    4096 registers (about 3 KB), which matters when there are many groups.
     """
     est = df.groupBy(group).agg(
         F.approx_count_distinct(value, rsd).alias("_estimate"),
