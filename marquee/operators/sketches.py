@@ -44,6 +44,10 @@ def approx_distinct(
         F.approx_count_distinct(value, rsd).alias("_estimate"),
         F.count(F.lit(1)).alias(rows_name),
     )
+    # One row per group: pin the estimates so choosing the small groups and the
+    # output share one pass over the data.
+    ensure_checkpointing(df.sparkSession)
+    est = est.checkpoint(eager=True)
     small = est.where(F.col("_estimate") < 2 * exact_below).select(group)
     exact = (
         df.join(small, group, "left_semi")
@@ -62,10 +66,15 @@ def approx_quantiles(
     group: str,
     value: str,
     quantiles: dict[str, float],
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
     rows_name: str = "rows",
 ) -> DataFrame:
-    """Approximate quantiles of ``value`` per ``group`` over non-NULL values."""
+    """Approximate quantiles of ``value`` per ``group`` over non-NULL values.
+
+    The rank of each returned value is within ``rows / accuracy`` of the exact
+    rank; the summary per group grows with ``accuracy``, so it is kept at the
+    smallest value that meets the needed precision (0.1% of rows by default).
+    """
     probs = list(quantiles.values())
     agg = (
         df.where(F.col(value).isNotNull())
