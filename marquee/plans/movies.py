@@ -208,18 +208,14 @@ def anchor_pair_scores(
     ratings: DataFrame, movies: DataFrame, anchor: int = ANCHOR, rating_above: int = RATING_ABOVE
 ) -> DataFrame:
     """Every scored, catalogued neighbour of ``anchor`` with title and overlap."""
-    sums = anchor_pair_sums(ratings, anchor, rating_above=rating_above).withColumn(
-        "anchor_id", F.lit(anchor).cast("bigint")
-    )
+    sums = anchor_pair_sums(ratings, anchor, rating_above=rating_above)
+    # The anchor's genre mask is one value (movie_id is unique in the catalogue).
+    found = movies.where(F.col("movie_id") == anchor).select(genre_mask()).first()
+    anchor_mask = F.lit(found[0] if found else None).cast("bigint")
     cat = catalogue(movies)
-    # movie_id is unique in the catalogue, so this side holds at most one row; the
-    # inner join also drops every neighbour when the anchor is not catalogued.
-    anchor_row = F.broadcast(
-        movies.where(F.col("movie_id") == anchor).select(
-            F.col("movie_id").alias("anchor_id"), genre_mask().alias("anchor_mask")
-        )
-    )
-    neighbours = sums.join(cat, sums["item"] == cat["movie_id"]).join(anchor_row, "anchor_id")
+    # An uncatalogued anchor gives no rows; neighbours must be catalogued too.
+    neighbours = sums.where(F.lit(found is not None)).join(cat, sums["item"] == cat["movie_id"])
+    neighbours = neighbours.withColumn("anchor_mask", anchor_mask)
     return neighbours.select(
         F.col("item").alias("movie_id"),
         "title",

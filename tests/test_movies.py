@@ -93,3 +93,9 @@ def test_distinct_raters_estimate(spark, data_root):
             assert r.raters_estimate == raters
         close += abs(r.raters_estimate - raters) <= 0.05 * raters
     assert close >= 0.95 * len(got)
+
+
+def test_unknown_anchor_gives_no_rows(spark, medium_folder):
+    assert movies.run_similar_movies(spark, medium_folder, anchor=987654321, support_above=0).count() == 0
+    assert movies.run_anchor_pair_scores(spark, medium_folder, anchor=987654321).count() == 0
+    assert movies.run_movie_title_for_id(spark, medium_folder, movie_id=987654321).count() == 0
