@@ -50,7 +50,3 @@ def anti_join_count(df: DataFrame, key: str, reference: DataFrame, name: str) ->
     missing = per_key.join(known, key, "left_anti")
     return unpivot_counts(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(name)))
 
-
-def order_checks(report: DataFrame, names: list[str]) -> DataFrame:
-    """Keep the report's rows (one per check); ``names`` documents the expected set."""
-    return report.where(F.col("check_name").isin(names))
