@@ -45,8 +45,14 @@ def fit_als(
     seed: int = SEED,
     blocks: int | None = None,
 ) -> ALSModel:
-    """Fit explicit-feedback ALS on every rated row."""
+    """Fit explicit-feedback ALS on every rated row.
+
+    Users and movies are split into ``blocks`` factor blocks each; by default at
+    least one per core of the session (MLlib's own default is a fixed 10), so a
+    large cluster solves the blocks in parallel.
+    """
     ensure_checkpointing(ratings.sparkSession)
+    blocks = blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -58,8 +64,7 @@ def fit_als(
         coldStartStrategy="drop",
         seed=seed,
     )
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als.fit(training_ratings(ratings))
 
 
