@@ -71,3 +71,18 @@ def test_catalogue_round_trip(spark, data_root, scratch):
 def test_key_table(spark):
     df = files.key_table(spark, [3, 1, 3])
     assert df.dtypes == [("user_id", "bigint")] and df.count() == 3
+
+
+def test_stream_pattern_matches_only_its_table(spark, scratch):
+    from marquee.sources.tables import stream_path
+
+    spark.range(3).write.parquet(os.path.join(scratch, "t.parquet"))
+    spark.range(5).write.parquet(os.path.join(scratch, "t.parquet_old"))
+    pattern = stream_path(os.path.join(scratch, "t.parquet"))
+    assert spark.read.parquet(pattern).count() == 3
+    stream = spark.readStream.schema("id bigint").parquet(pattern)
+    query = stream.writeStream.format("memory").queryName("pattern_check").trigger(availableNow=True).option(
+        "checkpointLocation", os.path.join(scratch, "ckpt")
+    ).start()
+    query.awaitTermination()
+    assert spark.sql("SELECT COUNT(*) FROM pattern_check").first()[0] == 3
