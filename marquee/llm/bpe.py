@@ -9,6 +9,7 @@ through its own pattern in one pass, all others through the tokenizers library.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 
@@ -162,20 +163,18 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, keep: list[str] | Non
     return add_text_columns(docs, "text", make, fields + [T.StructField("decoded", T.StringType())] * decode, keep)
 
 
-def run_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Encode and decode every document; digests of the ids and of the decoded text."""
-    return round_trip_digests(read_corpus(spark, folder, "documents"), tokenizer_path)
-
-
-def round_trip_digests(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """doc_id, n_tokens and the SHA-256 of the packed ids and of the decoded text."""
-    import os
-
+def encode_with_digests(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """doc_id, n_tokens, token_ids and the SHA-256 of the packed ids and of the decoded text."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = encode_documents(docs, path, keep=["doc_id"])
-    return coded.select(
+    return encode_documents(docs, path, keep=["doc_id"]).select(
         "doc_id",
         "n_tokens",
+        "token_ids",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def run_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Encode and decode every document; digests of the ids and of the decoded text."""
+    return encode_with_digests(read_corpus(spark, folder, "documents"), tokenizer_path).drop("token_ids")

@@ -126,17 +126,25 @@ def shape_column(docs: DataFrame, keep: list[str]) -> DataFrame:
     return add_text_columns(docs, "text", make, [T.StructField("shape", T.ArrayType(T.DoubleType()))], keep)
 
 
-def score_columns(docs: DataFrame, model: QualityModel, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``quality_score``, 0 to 1; null texts count as empty.
+def score_columns(
+    docs: DataFrame, model: QualityModel, keep: list[str] | None = None, name: str = "quality_score"
+) -> DataFrame:
+    """``docs`` with a score from 0 to 1 in column ``name``; null texts count as empty.
 
-    Input columns are kept; one already named ``quality_score`` is replaced.
+    Input columns are kept; one already named like the new column is replaced.
     """
     weights = model.weights
 
     def make():
         return lambda texts: [sigmoid(text_shape(texts) @ weights)]
 
-    return add_text_columns(docs, "text", make, [T.StructField("quality_score", T.DoubleType())], keep)
+    return add_text_columns(docs, "text", make, [T.StructField(name, T.DoubleType())], keep)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Documents that score ``threshold`` or more, with their own columns."""
+    scored = score_columns(docs, fit_quality(docs, labels), name="_quality")
+    return scored.where(F.col("_quality") >= threshold).select(*docs.columns)
 
 
 def run_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:

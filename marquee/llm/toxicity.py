@@ -185,8 +185,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows_per_class: int = 1
     return models
 
 
-def score_columns(docs: DataFrame, models: ClassModels, keep: list[str] | None = None, raw: bool = False) -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1), or with the two raw differences.
+def score_columns(
+    docs: DataFrame, models: ClassModels, keep: list[str] | None = None, raw: bool = False, name: str = "toxicity"
+) -> DataFrame:
+    """``docs`` with a score from 0 to 1 in column ``name``, or with the two raw differences.
 
     Null and empty texts hold no expression and get the score of two zero differences.
     Input columns are kept; one already named like a new column is replaced.
@@ -202,15 +204,14 @@ def score_columns(docs: DataFrame, models: ClassModels, keep: list[str] | None =
 
         return compute
 
-    names = ["per_word", "worst"] if raw else ["toxicity"]
+    names = ["per_word", "worst"] if raw else [name]
     return add_text_columns(docs, "text", make, [T.StructField(n, T.DoubleType()) for n in names], keep)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Documents whose toxicity is below ``threshold``, with their own columns."""
-    models = fit_toxicity(docs, labels)
-    scored = score_columns(docs.withColumn("_text", F.col("text")), models) if "toxicity" in docs.columns else score_columns(docs, models)
-    return scored.where(F.col("toxicity") < threshold).select(*docs.columns)
+    scored = score_columns(docs, fit_toxicity(docs, labels), name="_toxicity")
+    return scored.where(F.col("_toxicity") < threshold).select(*docs.columns)
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
