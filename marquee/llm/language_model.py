@@ -33,8 +33,8 @@ from marquee.session import ensure_checkpointing
 HELD_OUT, DELETED = 1, 4  # folds: never counted; counted only after the weights are learned
 BUCKETS = 24
 _GRID = 4  # steps per octave when probabilities are tallied for the mixture weights
-_BLOCK_BYTES = 12 << 20
-_KEYS_PER_SLICE = 1_500_000
+_BLOCK_BYTES = 8 << 20
+_KEYS_PER_SLICE = 1_000_000
 _END = np.uint64(xxhash.xxh64_intdigest(b"\n"))
 _BLOCK_SCHEMA = "block long, doc_ids array<bigint>, folds binary, lengths binary, codes binary, keys binary"
 
