@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 # request pattern whose groups 1-3 are method, endpoint and protocol.
 HOST_PATTERN = r"^(\S+)\s"
 TIMESTAMP_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
-REQUEST_PATTERN = r"\"(\S+)\s(\S+)\s*(\S*)\""
+# The optional part keeps the search linear on long paths without a closing quote.
+REQUEST_PATTERN = r"\"(\S+)\s(\S+)(?:\s+(\S*))?\""
 STATUS_PATTERN = r"\s(\d{3})\s"
 CONTENT_SIZE_PATTERN = r"\s(\d+)$"
 
@@ -61,27 +62,6 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.select(*keep, *parse_fields(F.col(value_col)))
 
 
-def endpoint_of(value: Column) -> Column:
-    """Only the requested path of a raw line ('' when there is none)."""
-    return F.regexp_extract(value, REQUEST_PATTERN, 2)
-
-
-def host_of(value: Column) -> Column:
-    return F.regexp_extract(value, HOST_PATTERN, 1)
-
-
-def status_of(value: Column) -> Column:
-    return F.regexp_extract(value, STATUS_PATTERN, 1).try_cast("int")
-
-
-def content_size_of(value: Column) -> Column:
-    return F.regexp_extract(value, CONTENT_SIZE_PATTERN, 1).try_cast("int")
-
-
-def event_time_of(value: Column) -> Column:
-    return event_time(F.regexp_extract(value, TIMESTAMP_PATTERN, 1))
-
-
 # The hourly file a line was shipped in ends in access-YYYY-MM-DD-HH.log.
 FILE_HOUR_PATTERN = r"access-(\d{4}-\d{2}-\d{2}-\d{2})\.log$"
 
@@ -89,4 +69,14 @@ FILE_HOUR_PATTERN = r"access-(\d{4}-\d{2}-\d{2}-\d{2})\.log$"
 def file_hour(file_name: Column) -> Column:
     """Start of the UTC hour a shipped log file stands for."""
     stamp = F.regexp_extract(file_name, FILE_HOUR_PATTERN, 1)
-    return F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd-HH"))
+    return F.try_to_timestamp(F.concat(stamp, F.lit(" +0000")), F.lit("yyyy-MM-dd-HH Z"))
+
+
+def utc_hour(instant: Column) -> Column:
+    """Start of the UTC hour of an instant, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
+
+
+def utc_day(epoch_seconds: Column) -> Column:
+    """UTC date of a time in epoch seconds, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))

@@ -20,10 +20,10 @@ EXACT_SCALE = 9
 def money_cents(amount: Column) -> Column:
     """A double amount rounded half-up to cents, as ``decimal(18,2)``.
 
-    The value is first held at a wide scale so the half-up rounding is applied
-    to its shortest decimal form (1.005 -> 1.01), not to the binary fraction.
+    Spark rounds a double from its shortest decimal form, so 1.005 gives 1.01 and
+    1.0049999999999 gives 1.00.
     """
-    return F.round(amount.cast(f"decimal(38,{EXACT_SCALE})"), 2).cast(CENTS)
+    return F.round(amount, 2).cast(CENTS)
 
 
 def exact_decimal(value: Column, scale: int = EXACT_SCALE) -> Column:

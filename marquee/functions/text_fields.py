@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 FIELD_PADDING = " \t\r"
 
 # An integer id: optional minus sign and digits.
-INTEGER_SHAPE = r"^-?[0-9]+$"
+INTEGER_SHAPE = r"^-?[0-9]+\z"
 
 # An amount: optional minus sign, digits, optionally a point and 1 to 6 digits.
-AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{1,6})?$"
+AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{1,6})?\z"
 
 AMOUNT_TYPE = "decimal(38,6)"
 

@@ -1,52 +1,22 @@
-"""Co-rating statistics of item pairs without a per-user self-join.
-
-For every user, every two liked rows with ``item_a < item_b`` form a pair row
-``(x, y)``; per pair we need ``support = #rows``, ``sum(x*y)``, ``sum(x*x)`` and
-``sum(y*y)``.  Summed per (user, item) first -- ``c`` liked rows, ``s`` their
-rating sum and ``q`` their sum of squares -- these are entries of small matrix
-products::
-
-    support(a, b) = sum_u c[u,a] * c[u,b]      sum_xy(a, b) = sum_u s[u,a] * s[u,b]
-    sum_xx(a, b)  = sum_u q[u,a] * c[u,b]      sum_yy(a, b) = sum_u c[u,a] * q[u,b]
-
-So the job is: a partial-then-final aggregate to (user, item) -- which folds any
-number of repeated rows of a hot user into at most one row per item -- a hash of
-users into blocks sized from the data, a per-block product computed with numpy
-inside ``applyInPandas`` (rows in, per-pair partial sums out), and a final
-shuffle-sum per pair.  No (user, item, item) row is ever materialised in Spark.
-
-For a single anchor item the products collapse to one column: each user's anchor
-summary joins that user's other items one-to-one, again without pairs.
+"""Co-rating statistics of item pairs.
+
+For every user, every two liked rows with ``item_a < item_b`` form a pair row ``(x, y)``;
+per pair we need ``support = #rows``, ``sum(x*y)``, ``sum(x*x)`` and ``sum(y*y)``.  Liked
+rows are first summed per (user, item) -- ``c`` rows, ``s`` their rating sum and ``q`` their
+sum of squares -- so repeated rows never multiply.  The summaries of a user are then joined
+with each other and their products added up per pair.  A user with many items is cut into
+parts by item, and the other side is repeated for each part, so no task gets all its pairs.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.functions.numeric import cosine
 
-# Number of (user, item) summary rows handed to one numpy block.
-DEFAULT_BLOCK_ROWS = 500_000
-
-# Pair rows a block expands at a time before folding them into its partial sums.
-_PAIR_CHUNK = 1_000_000
-
-PAIR_SUMS = T.StructType(
-    [
-        T.StructField("item_a", T.LongType()),
-        T.StructField("item_b", T.LongType()),
-        T.StructField("support", T.LongType()),
-        T.StructField("sum_xy", T.LongType()),
-        T.StructField("sum_xx", T.LongType()),
-        T.StructField("sum_yy", T.LongType()),
-    ]
-)
+# Items of one user that meet all the user's items in one group.
+ITEMS_PER_PART = 200
 
 
 def liked_summary(
@@ -60,87 +30,40 @@ def liked_summary(
     )
 
 
-def _fold(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sum ``values`` rows that share a key (exact int64 arithmetic)."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    values = values[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[starts], np.add.reduceat(values, starts, axis=0)
-
-
-def block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Partial pair sums of one block of users (rows: user, item, c, s, q)."""
-    if pdf.empty:
-        return pd.DataFrame({f.name: pd.Series(dtype="int64") for f in PAIR_SUMS.fields})
-    pdf = pdf.sort_values(["user", "item"], kind="stable")
-    users = pdf["user"].to_numpy()
-    items, item_idx = np.unique(pdf["item"].to_numpy(), return_inverse=True)
-    stats = pdf[["c", "s", "q"]].to_numpy(dtype=np.int64)
-    n_items = np.int64(len(items))
-
-    starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
-    ends = np.r_[starts[1:], len(users)]
-    # Row r of a user whose rows end at e pairs with rows r+1 .. e-1.
-    partners = np.repeat(ends, ends - starts) - np.arange(len(users)) - 1
-
-    folded_keys, folded_vals = [], []
-    cum = np.cumsum(partners)
-    row = 0
-    while row < len(users):
-        # Take whole rows until the chunk holds about _PAIR_CHUNK pair rows.
-        done = cum[row - 1] if row else 0
-        stop = max(row + 1, int(np.searchsorted(cum, done + _PAIR_CHUNK, side="right")))
-        left_rows = np.arange(row, stop)
-        counts = partners[row:stop]
-        left = np.repeat(left_rows, counts)
-        offset = np.arange(len(left)) - np.repeat(np.cumsum(counts) - counts, counts)
-        right = left + 1 + offset
-        if len(left):
-            a, b = stats[left], stats[right]
-            vals = np.stack(
-                [a[:, 0] * b[:, 0], a[:, 1] * b[:, 1], a[:, 2] * b[:, 0], a[:, 0] * b[:, 2]], axis=1
-            )
-            keys = item_idx[left].astype(np.int64) * n_items + item_idx[right]
-            k, v = _fold(keys, vals)
-            folded_keys.append(k)
-            folded_vals.append(v)
-        row = stop
-    if not folded_keys:
-        return pd.DataFrame({f.name: pd.Series(dtype="int64") for f in PAIR_SUMS.fields})
-    keys, vals = _fold(np.concatenate(folded_keys), np.concatenate(folded_vals))
-    return pd.DataFrame(
-        {
-            "item_a": items[keys // n_items].astype(np.int64),
-            "item_b": items[keys % n_items].astype(np.int64),
-            "support": vals[:, 0],
-            "sum_xy": vals[:, 1],
-            "sum_xx": vals[:, 2],
-            "sum_yy": vals[:, 3],
-        }
-    )
-
-
 def pair_sums(
     ratings: DataFrame,
     user: str = "user_id",
     item: str = "movie_id",
     rating: str = "rating",
     rating_above: int = 3,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    tags: DataFrame | None = None,
+    shared_above: int = 0,
+    items_per_part: int = ITEMS_PER_PART,
 ) -> DataFrame:
-    """``item_a < item_b, support, sum_xy, sum_xx, sum_yy`` over liked pair rows."""
+    """``item_a < item_b, support, sum_xy, sum_xx, sum_yy`` over liked pair rows.
+
+    With ``tags`` (item and a bit mask ``tags``) only pairs of listed items that share more
+    than ``shared_above`` bits are formed, and their number is returned as ``shared``.
+    """
     summary = liked_summary(ratings, user, item, rating, rating_above)
-    # Size the user blocks from the input: a count that decodes no columns bounds
-    # the summary rows every block receives.
-    rows = ratings.count()
-    blocks = max(1, math.ceil(rows / block_rows))
-    blocked = summary.withColumn("block", F.pmod(F.xxhash64("user"), F.lit(blocks)))
-    partial = blocked.groupBy("block").applyInPandas(
-        lambda pdf: block_pair_sums(pdf.drop(columns=["block"])), PAIR_SUMS
-    )
-    return partial.groupBy("item_a", "item_b").agg(
-        *[F.sum(c).alias(c) for c in ["support", "sum_xy", "sum_xx", "sum_yy"]]
+    if tags is not None:
+        summary = summary.join(tags, "item")
+    held = F.count(F.lit(1)).over(Window.partitionBy("user"))
+    summary = summary.withColumn("parts", F.ceil(held / items_per_part))
+    left = summary.withColumn("part", F.pmod(F.xxhash64("item"), "parts")).alias("a")
+    right = summary.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).alias("b")
+    meet = (F.col("a.user") == F.col("b.user")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.item") < F.col("b.item"))
+    more = []
+    if tags is not None:
+        shared = F.bit_count(F.col("a.tags").bitwiseAND(F.col("b.tags")))
+        meet &= shared > shared_above
+        more = [F.first(shared).alias("shared")]
+    return left.join(right, meet).groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).agg(
+        F.sum(F.col("a.c") * F.col("b.c")).alias("support"),
+        F.sum(F.col("a.s") * F.col("b.s")).alias("sum_xy"),
+        F.sum(F.col("a.q") * F.col("b.c")).alias("sum_xx"),
+        F.sum(F.col("a.c") * F.col("b.q")).alias("sum_yy"),
+        *more,
     )
 
 
@@ -162,17 +85,19 @@ def anchor_pair_sums(
     Sums are oriented as for the pair ``(min, max)``, so they equal the rows of
     ``pair_sums`` that contain the anchor.
     """
-    summary = liked_summary(ratings, user, item, rating, rating_above)
-    anchor_side = summary.where(F.col("item") == anchor).select(
+    liked = ratings.where((F.col(rating) > rating_above) & F.col(user).isNotNull() & F.col(item).isNotNull())
+    anchor_side = liked_summary(liked.where(F.col(item) == anchor), user, item, rating, rating_above).select(
         "user", F.col("c").alias("ca"), F.col("s").alias("sa"), F.col("q").alias("qa")
     )
-    others = summary.where(F.col("item") != anchor)
-    # One anchor row per user: the join is one-to-many, never a pair expansion.
+    r = F.col(rating).cast("bigint")
+    others = liked.where(F.col(item) != anchor).select(F.col(user).alias("user"), F.col(item).alias("item"), r.alias("r"))
+    # Single liked rows meet the one anchor row of their user, so they need no grouping before.
     joined = others.join(anchor_side, "user")
     anchor_first = F.lit(anchor) < F.col("item")
+    square = F.col("r") * F.col("r")
     return joined.groupBy("item").agg(
-        F.sum(F.col("c") * F.col("ca")).alias("support"),
-        F.sum(F.col("s") * F.col("sa")).alias("sum_xy"),
-        F.sum(F.when(anchor_first, F.col("qa") * F.col("c")).otherwise(F.col("q") * F.col("ca"))).alias("sum_xx"),
-        F.sum(F.when(anchor_first, F.col("ca") * F.col("q")).otherwise(F.col("c") * F.col("qa"))).alias("sum_yy"),
+        F.sum("ca").alias("support"),
+        F.sum(F.col("r") * F.col("sa")).alias("sum_xy"),
+        F.sum(F.when(anchor_first, F.col("qa")).otherwise(square * F.col("ca"))).alias("sum_xx"),
+        F.sum(F.when(anchor_first, F.col("ca") * square).otherwise(F.col("qa"))).alias("sum_yy"),
     )

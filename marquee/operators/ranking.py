@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,24 +24,29 @@ _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_position(
+    df: DataFrame, order: list[Column], name: str = "position", pin: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Add ``name`` = 1-based place of each row in ``order``.
 
     ``order`` must be a total order (break ties with the key) so positions are
     reproducible.  The sorted rows are checkpointed to the shared checkpoint
     folder: that pins the partition layout the row ids depend on and cuts the
-    lineage, so a lost executor never renumbers rows.
+    lineage, so a lost executor never renumbers rows.  Spark removes the checkpoint with
+    the result if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.  ``pin`` can
+    store the rows in another way, for callers that tidy up themselves.
     """
-    ensure_checkpointing(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    if pin is None:
+        ensure_checkpointing(df.sparkSession)
+    tagged = pin(tagged) if pin else tagged.checkpoint()
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     # One row per partition of the sorted data: its size is bounded by the partition count.
     joined = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    position = (F.col("_offset") + F.col("_row_id").bitwiseAND(F.lit(_ROW_MASK)) + 1).cast("int")
+    position = (F.col("_offset") + F.col("_row_id").bitwiseAND(F.lit(_ROW_MASK)) + 1).cast("bigint")
     return joined.select(*[F.col(c) for c in df.columns], position.alias(name))
 
 

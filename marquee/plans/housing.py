@@ -47,8 +47,6 @@ def unit_price_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
-HOUSE_CHECKS = ["rows", "null_feature", "null_label", "usable", "repeated_row"]
-
 
 def _any_null(cols: list[str]) -> Column:
     cond = F.col(cols[0]).isNull()
@@ -123,26 +121,19 @@ def score(model: DecisionTreeRegressionModel, rows: DataFrame, places: int = 2)
     return scored.select("sale_id", LABEL, F.round("prediction", places).alias("prediction"))
 
 
-_MODELS: dict[tuple, DecisionTreeRegressionModel] = {}
-
-
-def trained_tree(sales: DataFrame, key: tuple | None = None) -> DecisionTreeRegressionModel:
-    """The tree fitted on the training half; fitted once per ``key`` when one is given."""
-    if key is None:
-        return fit_tree(training_rows(sales))
-    if key not in _MODELS:
-        _MODELS[key] = fit_tree(training_rows(sales))
-    return _MODELS[key]
+def trained_tree(sales: DataFrame) -> DecisionTreeRegressionModel:
+    """The tree fitted on the training half."""
+    return fit_tree(training_rows(sales))
 
 
-def predict_unit_price(sales: DataFrame, key: tuple | None = None) -> DataFrame:
-    return score(trained_tree(sales, key), test_rows(sales))
+def predict_unit_price(sales: DataFrame, model: DecisionTreeRegressionModel | None = None) -> DataFrame:
+    return score(model or trained_tree(sales), test_rows(sales))
 
 
-def tree_error(sales: DataFrame, key: tuple | None = None) -> DataFrame:
+def tree_error(sales: DataFrame, model: DecisionTreeRegressionModel | None = None) -> DataFrame:
     """Held-out RMSE of the tree and of predicting the training mean."""
     train = training_rows(sales)
-    model = trained_tree(sales, key)
+    model = model or trained_tree(sales)
     # One scalar: the constant predictor the tree is compared against.
     train_mean = train.agg(F.avg(LABEL)).first()[0]
     scored = model.transform(assembler().transform(test_rows(sales)))
@@ -153,9 +144,9 @@ def tree_error(sales: DataFrame, key: tuple | None = None) -> DataFrame:
     )
 
 
-def score_all_house_sales(sales: DataFrame, key: tuple | None = None) -> DataFrame:
+def score_all_house_sales(sales: DataFrame, model: DecisionTreeRegressionModel | None = None) -> DataFrame:
     """Apply the tree trained on the training half to every row with complete features."""
-    return score(trained_tree(sales, key), with_complete_features(sales))
+    return score(model or trained_tree(sales), with_complete_features(sales))
 
 
 def describe_tree(model: DecisionTreeRegressionModel, path: str, train_rows: int) -> list[tuple]:
@@ -194,24 +185,19 @@ def run_house_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return house_train_test_split(read_table(spark, folder, "house_sales"))
 
 
-def _session_key(spark: SparkSession, folder: str) -> tuple:
-    """One fitted tree per session and folder, shared by the jobs below."""
-    return (spark.sparkContext.applicationId, folder)
-
-
 def run_predict_unit_price(spark: SparkSession, folder: str) -> DataFrame:
-    return predict_unit_price(read_table(spark, folder, "house_sales"), _session_key(spark, folder))
+    return predict_unit_price(read_table(spark, folder, "house_sales"))
 
 
 def run_house_price_tree_error(spark: SparkSession, folder: str) -> DataFrame:
-    return tree_error(read_table(spark, folder, "house_sales"), _session_key(spark, folder))
+    return tree_error(read_table(spark, folder, "house_sales"))
 
 
 def run_score_all_house_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the priced table and return it."""
     output = output or scratch_path(spark, "house_sales_scored")
     sales = read_table(spark, folder, "house_sales")
-    score_all_house_sales(sales, _session_key(spark, folder)).write.mode("error").parquet(output)
+    score_all_house_sales(sales).write.mode("error").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -219,7 +205,7 @@ def run_house_price_tree_model(spark: SparkSession, folder: str, output: str | N
     """Fit the tree, save it for later scoring, and describe what was saved."""
     sales = read_table(spark, folder, "house_sales")
     train = training_rows(sales)
-    model = trained_tree(sales, _session_key(spark, folder))
+    model = trained_tree(sales)
     output = output or scratch_path(spark, "models", "unit_price_tree")
     model.write().save(output)
     return spark.createDataFrame(

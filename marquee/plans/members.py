@@ -26,11 +26,10 @@ def friends_by_age(members: DataFrame, places: int = 2) -> DataFrame:
         F.sum("friends").alias("_sum"), F.count("friends").alias("_n")
     )
     means = sums.select("age", round_ratio_half_up(F.col("_sum"), F.col("_n"), places).alias("friends_avg"))
-    return with_position(means, [F.col("age").asc_nulls_first()])
+    ranked = with_position(means, [F.col("age").asc_nulls_first()])
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
-MEMBER_CHECKS = ["rows", "null_name", "null_age", "null_friends", "repeated_row", "conflicting_user"]
-
 
 def members_quality_report(members: DataFrame) -> DataFrame:
     """Rows failing each basic check before members feed age statistics."""

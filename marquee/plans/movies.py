@@ -1,7 +1,6 @@
 """Movie catalogue, rating statistics and item-to-item similarity.
 
-The catalogue is a dimension table: it is joined by broadcast only after its row
-count is checked (``bounded_broadcast``), otherwise by a shuffled join.  Rating
+Spark chooses how to join the catalogue from its size in bytes.  Rating
 aggregates are computed before any join, so a popular movie or a very active
 member is combined map-side and the joins move one row per key.
 """
@@ -11,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.access_log import utc_day
 from marquee.functions.genres import genre_count, genre_mask, shared_genres
 from marquee.operators.pairs import anchor_pair_sums, pair_cosine, pair_sums
 from marquee.operators.quality import anti_join_count, count_checks, repeated_rows
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.operators.sketches import approx_distinct
 from marquee.functions.numeric import cosine
-from marquee.session import bounded_broadcast, scratch_path
+from marquee.session import scratch_path
 from marquee.sources.tables import GENRE_COLUMNS, read_table
 
 # Default thresholds of the similar-movies report.
@@ -38,8 +38,8 @@ def movie_genre_signature(movies: DataFrame) -> DataFrame:
 
 
 def catalogue(movies: DataFrame) -> DataFrame:
-    """``movie_id, title, genre_mask``, marked for broadcast when small enough."""
-    return bounded_broadcast(movies.select("movie_id", "title", genre_mask().alias("genre_mask")))
+    """``movie_id, title, genre_mask``."""
+    return movies.select("movie_id", "title", genre_mask().alias("genre_mask"))
 
 
 def movie_title_for_id(movies: DataFrame, movie_id: int = ANCHOR) -> DataFrame:
@@ -55,7 +55,7 @@ def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count("rating").alias("rated"),
         F.avg("rating").cast("double").alias("mean_rating"),
     )
-    titles = bounded_broadcast(movies.select("movie_id", "title"))
+    titles = movies.select("movie_id", "title")
     return per_movie.join(titles, "movie_id", "left").select(
         "movie_id", "title", "rating_rows", "rated", "mean_rating"
     )
@@ -65,18 +65,28 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K, min_
     per_movie = ratings.where(F.col("rating").isNotNull()).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("rated"), F.avg("rating").cast("double").alias("mean_rating")
     )
-    titles = bounded_broadcast(movies.select("movie_id", "title"))
+    titles = movies.select("movie_id", "title")
     ranked = per_movie.where(F.col("rated") >= min_rated).join(titles, "movie_id")
     order = [F.col("mean_rating").desc(), F.col("movie_id").asc()]
     return top_k(ranked, order, k).select("rank", "movie_id", "title", "mean_rating", "rated")
 
 
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each member's latest rating of each movie; of equal times the highest one.
+
+    A missing time counts as earliest, and rows without a rating replace nothing.
+    """
+    latest = F.max(F.struct(F.col("rated_at").isNotNull(), "rated_at", "rating")).alias("latest")
+    current = ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(latest)
+    return current.select("user_id", "movie_id", "latest.rating", "latest.rated_at")
+
+
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings and mean rating for each of the 19 genres (every genre listed)."""
     per_movie = ratings.where(F.col("rating").isNotNull()).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("rated"), F.sum(F.col("rating").cast("bigint")).alias("rating_sum")
     )
-    genres = bounded_broadcast(movies.select("movie_id", genre_mask().alias("genre_mask")))
+    genres = movies.select("movie_id", genre_mask().alias("genre_mask"))
     joined = per_movie.join(genres, "movie_id")
     set_genres = F.expr(f"filter(sequence(1, {len(GENRE_COLUMNS)}), k -> ((genre_mask >> (k - 1)) & 1) = 1)")
     per_genre = joined.select(F.explode(set_genres).alias("genre"), "rated", "rating_sum").groupBy("genre").agg(
@@ -132,7 +142,7 @@ def ratings_by_age(ratings: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def ratings_monthly_volume(ratings: DataFrame) -> DataFrame:
-    month = F.trunc(F.to_date(F.timestamp_seconds("rated_at")), "month")
+    month = F.trunc(utc_day(F.col("rated_at")), "month")
     per_user = ratings.groupBy(month.alias("month"), "user_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count("rating").alias("_rated"),
@@ -149,12 +159,6 @@ def ratings_monthly_volume(ratings: DataFrame) -> DataFrame:
     )
 
 
-RATING_CHECKS = [
-    "rows", "null_rating", "null_rated_at", "rating_out_of_range",
-    "unknown_movie", "unknown_member", "repeated_row", "repeated_pair",
-]
-
-
 def ratings_quality_report(ratings: DataFrame, movies: DataFrame, members: DataFrame) -> DataFrame:
     counts = count_checks(
         ratings,
@@ -258,9 +262,10 @@ def similar_movies_all_anchors(
     k: int = TOP_K,
 ) -> DataFrame:
     """The top ``k`` neighbours of every catalogued movie, one row per (anchor, rank)."""
-    kept = movie_pair_genre_overlap(ratings, movies, rating_above).where(
-        _passes(score_above, support_above, overlap_above)
-    )
+    masks = catalogue(movies).select(F.col("movie_id").alias("item"), F.col("genre_mask").alias("tags"))
+    sums = pair_sums(ratings, rating_above=rating_above, tags=masks, shared_above=overlap_above)
+    pairs = pair_cosine(sums).withColumnsRenamed({"item_a": "movie_a", "item_b": "movie_b", "shared": "overlap"})
+    kept = pairs.where(_passes(score_above, support_above, overlap_above))
     cols = ["score", "support", "overlap"]
     both = kept.select(F.col("movie_a").alias("anchor_id"), F.col("movie_b").alias("movie_id"), *cols).unionByName(
         kept.select(F.col("movie_b").alias("anchor_id"), F.col("movie_a").alias("movie_id"), *cols)
@@ -296,6 +301,10 @@ def run_top_rated_movies(spark, folder):
     return top_rated_movies(_ratings(spark, folder), _movies(spark, folder))
 
 
+def run_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return current_ratings(_ratings(spark, folder))
+
+
 def run_genre_rating_stats(spark, folder):
     return genre_rating_stats(_ratings(spark, folder), _movies(spark, folder))
 

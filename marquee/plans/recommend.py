@@ -16,7 +16,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import bounded_broadcast, ensure_checkpointing, scratch_path
+from marquee.session import ensure_checkpointing, scratch_path
 from marquee.sources.tables import read_table
 
 RANK = 10
@@ -25,8 +25,6 @@ REG_PARAM = 0.01
 SEED = 42
 TOP_K = 10
 
-_MODELS: dict[tuple, ALSModel] = {}
-
 
 def training_ratings(ratings: DataFrame) -> DataFrame:
     """All rows with a rating (repeats and re-ratings kept), ids as 32-bit ints."""
@@ -43,16 +41,14 @@ def fit_als(
     max_iter: int = MAX_ITER,
     reg_param: float = REG_PARAM,
     seed: int = SEED,
-    blocks: int | None = None,
+    blocks: int = 10,
 ) -> ALSModel:
     """Fit explicit-feedback ALS on every rated row.
 
-    Users and movies are split into ``blocks`` factor blocks each; by default at
-    least one per core of the session (MLlib's own default is a fixed 10), so a
-    large cluster solves the blocks in parallel.
+    Users and movies are split into ``blocks`` factor blocks each.  Tasks hold an
+    entry per pair of blocks, so raise it with the data, not with the cores.
     """
     ensure_checkpointing(ratings.sparkSession)
-    blocks = blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -68,11 +64,8 @@ def fit_als(
     return als.fit(training_ratings(ratings))
 
 
-def cached_model(spark: SparkSession, folder: str, **settings) -> ALSModel:
-    key = (spark.sparkContext.applicationId, folder, tuple(sorted(settings.items())))
-    if key not in _MODELS:
-        _MODELS[key] = fit_als(read_table(spark, folder, "ratings"), **settings)
-    return _MODELS[key]
+def trained_model(spark: SparkSession, folder: str) -> ALSModel:
+    return fit_als(read_table(spark, folder, "ratings"))
 
 
 def flatten_recommendations(recs: DataFrame, movies: DataFrame) -> DataFrame:
@@ -86,7 +79,7 @@ def flatten_recommendations(recs: DataFrame, movies: DataFrame) -> DataFrame:
         F.col("rec.item").cast("bigint").alias("movie_id"),
         F.col("rec.rating").cast("float").alias("score"),
     )
-    titles = bounded_broadcast(movies.select("movie_id", "title"))
+    titles = movies.select("movie_id", "title")
     return flat.join(titles, "movie_id", "left").select("user_id", "rank", "movie_id", "title", "score")
 
 
@@ -111,7 +104,7 @@ def factor_table(model: ALSModel) -> DataFrame:
 
 
 def run_als_factor_training(spark: SparkSession, folder: str) -> DataFrame:
-    return factor_table(cached_model(spark, folder))
+    return factor_table(trained_model(spark, folder))
 
 
 def run_recommend_movies(spark: SparkSession, folder: str, requested: DataFrame | None = None) -> DataFrame:
@@ -121,12 +114,12 @@ def run_recommend_movies(spark: SparkSession, folder: str, requested: DataFrame
     """
     if requested is None:
         requested = read_table(spark, folder, "members").select("user_id")
-    return recommend_movies(cached_model(spark, folder), requested, read_table(spark, folder, "movies"))
+    return recommend_movies(trained_model(spark, folder), requested, read_table(spark, folder, "movies"))
 
 
 def run_recommend_all_raters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the recommendation table for every member who rated and return it."""
     output = output or scratch_path(spark, "recommendations")
-    recs = recommend_all_raters(cached_model(spark, folder), read_table(spark, folder, "movies"))
+    recs = recommend_all_raters(trained_model(spark, folder), read_table(spark, folder, "movies"))
     recs.write.mode("error").parquet(output)
     return spark.read.parquet(output)

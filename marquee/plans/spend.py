@@ -32,7 +32,8 @@ def spend_ascending() -> list:
 
 def customer_spend(purchases: DataFrame) -> DataFrame:
     """Total per customer with its place in ascending order of total."""
-    return with_position(customer_totals(purchases), spend_ascending())
+    ranked = with_position(customer_totals(purchases), spend_ascending())
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def lowest_spenders_head(purchases: DataFrame, n: int = 20) -> DataFrame:
@@ -81,7 +82,8 @@ def customer_spend_from_lines(lines: DataFrame) -> DataFrame:
     totals = parsed.groupBy("customer_id").agg(
         F.sum("amount").cast("decimal(38,6)").alias("total_spent")
     )
-    return with_position(totals, spend_ascending())
+    ranked = with_position(totals, spend_ascending())
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 # ---- jobs over a folder of tables -------------------------------------------------
@@ -125,7 +127,7 @@ def run_customer_spend_from_lines(spark: SparkSession, folder: str) -> DataFrame
 # ---- reference SQL (DuckDB, tables registered as views under their names) ----------
 
 # Shortest decimal form of a double, rounded half-up to cents.
-_CENTS_SQL = "ROUND(CAST(CAST(amount_spent AS VARCHAR) AS DECIMAL(38,9)), 2)"
+_CENTS_SQL = "ROUND(CAST(CAST(amount_spent AS VARCHAR) AS DECIMAL(38,20)), 2)"
 
 CUSTOMER_TOTALS_SQL = f"""
 SELECT customer_id, CAST(SUM({_CENTS_SQL}) AS DECIMAL(18,2)) AS total_spent

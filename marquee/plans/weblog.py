@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.access_log import PARSED_COLUMNS, file_hour, parse_access_log
+from marquee.functions.access_log import PARSED_COLUMNS, file_hour, parse_access_log, utc_day, utc_hour
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from marquee.operators.windows import windowed_counts
-from marquee.session import scratch_path, spread_to_cores
+from marquee.session import scratch_path
 from marquee.sources.tables import read_table
 
 PARSED_FIELDS = ["host", "timestamp", "method", "endpoint", "protocol", "status", "content_size", "event_time"]
@@ -46,13 +46,9 @@ def endpoint_sliding_counts(log: DataFrame, size: str = "30 seconds", slide: str
     return windowed_counts(parsed(log), "event_time", ["endpoint"], size, slide)
 
 
-def hour_of(ts: str = "event_time"):
-    return F.date_trunc("hour", F.col(ts))
-
-
 def hourly_endpoint_hits(log: DataFrame) -> DataFrame:
     p = parsed(log).where(F.col("event_time").isNotNull())
-    return p.groupBy(hour_of().alias("hour_start"), "endpoint").agg(
+    return p.groupBy(utc_hour(F.col("event_time")).alias("hour_start"), "endpoint").agg(
         F.count(F.lit(1)).alias("hits"), F.sum("content_size").cast("bigint").alias("bytes")
     )
 
@@ -72,7 +68,7 @@ def endpoint_status_counts(log: DataFrame) -> DataFrame:
 
 def error_rate_by_hour(log: DataFrame) -> DataFrame:
     p = parsed(log).where(F.col("event_time").isNotNull())
-    agg = p.groupBy(hour_of().alias("hour_start")).agg(
+    agg = p.groupBy(utc_hour(F.col("event_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
     )
@@ -117,7 +113,7 @@ def duplicate_log_lines(log: DataFrame) -> DataFrame:
 
 def daily_unique_hosts(log: DataFrame) -> DataFrame:
     p = parsed(log).where(F.col("event_time").isNotNull())
-    per_host = p.groupBy(F.to_date("event_time").alias("day"), "endpoint", "host").agg(
+    per_host = p.groupBy(utc_day(F.unix_seconds("event_time")).alias("day"), "endpoint", "host").agg(
         F.count(F.lit(1)).alias("_n")
     )
     return per_host.groupBy("day", "endpoint").agg(
@@ -125,6 +121,26 @@ def daily_unique_hosts(log: DataFrame) -> DataFrame:
     )
 
 
+def visitor_sessions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Visits of each host: runs of lines less than ``gap`` apart.
+
+    Lines of one host and instant are combined first, which spreads a busy host.
+    """
+    timed = parsed(log).where(F.col("event_time").isNotNull())
+    instants = timed.groupBy("host", "event_time").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("size"), F.min("endpoint").alias("endpoint")
+    )
+    visits = instants.groupBy("host", F.session_window("event_time", gap).alias("visit")).agg(
+        F.min("event_time").alias("visit_start"),
+        F.max("event_time").alias("visit_end"),
+        F.sum("n").alias("hits"),
+        F.sum("size").alias("bytes"),
+        F.min_by("endpoint", "event_time").alias("landing_endpoint"),
+        F.max_by("endpoint", "event_time").alias("leaving_endpoint"),
+    )
+    return visits.drop("visit")
+
+
 def distinct_hosts_per_endpoint(log: DataFrame) -> DataFrame:
     return approx_distinct(
         parsed(log), "endpoint", "host", estimate_name="hosts_estimate", rows_name="lines"
@@ -146,8 +162,7 @@ def heavy_hitter_endpoints(log: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw log, spread over the session's cores when the scan is coarse."""
-    return spread_to_cores(read_table(spark, folder, "access_log"))
+    return read_table(spark, folder, "access_log")
 
 
 def run_parse_access_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -157,6 +172,10 @@ def run_parse_access_log(spark: SparkSession, folder: str, output: str | None =
     return spark.read.parquet(output)
 
 
+def run_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return visitor_sessions(_log(spark, folder))
+
+
 def run_access_log_parse_quality(spark, folder):
     return parse_quality(_log(spark, folder))
 

@@ -3,7 +3,7 @@
 * ``checkpoint_root`` finds the shared folder the cluster names in
   ``spark.checkpoint.dir``; lineage cuts and written tables go below it.
 * ``scratch_path`` hands out a fresh, never reused folder under that root.
-* ``bounded_broadcast`` broadcasts a side only after counting it.
+* ``remove_own_folder`` removes such a folder when its run is done with it.
 """
 
 from __future__ import annotations
@@ -11,15 +11,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a dimension that may be shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
+from pyspark.sql import SparkSession
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,26 +51,7 @@ def ensure_checkpointing(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The count is a cheap pass over a dimension table; above the bound the plain
-    DataFrame is returned and the planner falls back to a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread_to_cores(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Round-robin a scan that arrives in fewer partitions than the session has cores.
-
-    A table stored as a few large row groups scans in a few tasks; CPU-heavy row work
-    (regular expressions) then runs on a few cores.  When the scan already has enough
-    partitions -- any large table on a cluster -- the DataFrame is returned unchanged
-    and no shuffle is added.  Counting partitions plans the scan but runs no job.
-    """
-    minimum = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= minimum:
-        return df
-    return df.repartition(minimum)
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote, wherever Spark keeps it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)

@@ -10,9 +10,9 @@ folder, so a stopped job restarted on the same checkpoint reads only new files
 and neither loses nor double-counts a line.  Sinks:
 
 * appends go to a Parquet file sink, whose commit log makes them exactly-once;
-* complete-mode aggregates (the live rankings) rewrite their table from
-  ``foreachBatch``; a batch that is replayed after a failure rewrites the same
-  full result, so the table is always a whole batch result;
+* complete-mode aggregates (the live rankings) write each batch's full result as a new
+  version of their table; ``current_table`` reads the latest complete one, and older ones
+  go once the next is complete, except the one before, which may still be read;
 * update-mode aggregates append their changed rows tagged with the batch id; the
   current value of a key is its row from the latest batch.
 
@@ -22,6 +22,7 @@ is the bounded-state form for long-running jobs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from marquee.functions.access_log import PARSED_COLUMNS, parse_access_log
 from marquee.operators.ranking import with_position
 from marquee.operators.windows import windowed_counts
-from marquee.session import scratch_path
+from marquee.session import remove_own_folder, scratch_path
 from marquee.sources.tables import read_table_stream, stream_path, table_path
 
 
@@ -53,40 +54,69 @@ def arrival_stamped(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "value", F.current_timestamp().alias("arrival_time"))
 
 
-def _run(writer, name: str, checkpoint: str) -> None:
-    query = (
-        writer.queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _run(writer, name: str, checkpoint: str, every: str | None = None) -> None:
+    """Run until the input runs out, or with ``every`` (an interval) until it is stopped."""
+    timing = {"processingTime": every} if every else {"availableNow": True}
+    query = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(**timing).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def append_to_table(rows: DataFrame, output: str, checkpoint: str, name: str) -> None:
-    """Append a stream's rows to a Parquet table (exactly once) until input runs out."""
-    _run(rows.writeStream.format("parquet").option("path", output).outputMode("append"), name, checkpoint)
+def append_to_table(rows: DataFrame, output: str, checkpoint: str, name: str, every: str | None = None) -> None:
+    """Append a stream's rows to a Parquet table, each exactly once."""
+    _run(rows.writeStream.format("parquet").option("path", output).outputMode("append"), name, checkpoint, every)
+
+
+def _versions(spark: SparkSession, output: str) -> list[int]:
+    """Complete versions of a table, oldest first."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(output)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    folders = [s.getPath() for s in files.listStatus(root) if s.getPath().getName().startswith("version-")]
+    done = [p for p in folders if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return sorted(int(p.getName().removeprefix("version-")) for p in done)
+
+
+def current_table(spark: SparkSession, output: str) -> DataFrame:
+    """The latest complete result of a complete-mode aggregate."""
+    return spark.read.parquet(f"{output}/version-{_versions(spark, output)[-1]}")
+
 
+def _new_version(output: str, ranking: list[Column] | None) -> Callable[[DataFrame, int], None]:
+    written: list[int] = []  # by this run; only these are ever removed
 
-def _overwrite(output: str, ranking: list[Column] | None) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = with_position(batch, ranking) if ranking else batch
-        result.write.mode("overwrite").parquet(output)
+        spark = batch.sparkSession
+        sorted_rows = f"{output}/sorted-{batch_id}-{uuid.uuid4().hex}"
+
+        def pin(rows: DataFrame) -> DataFrame:
+            rows.write.parquet(sorted_rows)
+            return spark.read.parquet(sorted_rows)
+
+        result = with_position(batch, ranking, pin=pin) if ranking else batch
+        # A batch that is replayed after a failure replaces its own version.
+        result.write.mode("overwrite").parquet(f"{output}/version-{batch_id}")
+        if ranking:
+            remove_own_folder(spark, sorted_rows)
+        written.append(batch_id)
+        while len(written) > 2:
+            remove_own_folder(spark, f"{output}/version-{written.pop(0)}")
 
     return write
 
 
 def complete_to_table(
-    aggregate: DataFrame, output: str, checkpoint: str, name: str, ranking: list[Column] | None = None
+    aggregate: DataFrame, output: str, checkpoint: str, name: str, ranking: list[Column] | None = None,
+    every: str | None = None,
 ) -> None:
-    """Run a complete-mode aggregate, rewriting ``output`` with the full result each batch.
+    """Run a complete-mode aggregate; each batch's full result is a new version in ``output``.
 
     With ``ranking`` every batch's result gets a 1-based ``position`` in that order.
     """
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(_overwrite(output, ranking))
-    _run(writer, name, checkpoint)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(_new_version(output, ranking))
+    _run(writer, name, checkpoint, every)
 
 
 def _append_updates(output: str) -> Callable[[DataFrame, int], None]:
@@ -149,7 +179,7 @@ def stream_parsed_table(
 
 def stream_endpoint_ranking(
     spark: SparkSession, source: str, size: str, slide: str, name: str,
-    arrival_time: bool = False, output: str | None = None, checkpoint: str | None = None,
+    arrival_time: bool = False, output: str | None = None, checkpoint: str | None = None, every: str | None = None,
 ) -> DataFrame:
     """Live ranking of (window, endpoint) hits, re-emitted after every batch."""
     output, checkpoint = _paths(spark, name, output, checkpoint)
@@ -159,8 +189,8 @@ def stream_endpoint_ranking(
     else:
         timed = parsed_lines(lines)
     counts = windowed_counts(timed, "event_time", ["endpoint"], size, slide)
-    complete_to_table(counts, output, checkpoint, name, ranking=ranking_order())
-    return spark.read.parquet(output)
+    complete_to_table(counts, output, checkpoint, name, ranking=ranking_order(), every=every)
+    return current_table(spark, output)
 
 
 def stream_window_counts(
@@ -173,15 +203,19 @@ def stream_window_counts(
     parsed = parsed_lines(log_lines(spark, source, max_files_per_trigger))
     counts = windowed_counts(parsed, "event_time", keys, size, slide, count_name)
     complete_to_table(counts, output, checkpoint, name)
-    return spark.read.parquet(output)
+    return current_table(spark, output)
 
 
 def stream_watermarked_counts(
     spark: SparkSession, source: str, size: str = "30 seconds", slide: str = "10 seconds",
-    allowed_lateness: str = "1 hour", output: str | None = None, checkpoint: str | None = None,
+    allowed_lateness: str = "8 hours", output: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Per-endpoint window counts with bounded state; returns the current counts."""
+    """Per-endpoint window counts with bounded state; returns the current counts.
+
+    Files hold lines up to six hours older than the hour they stand for, and arrive an hour
+    after it began; the default lateness keeps them all.
+    """
     output, checkpoint = _paths(spark, "endpoint_counts_watermarked", output, checkpoint)
     parsed = parsed_lines(log_lines(spark, source, max_files_per_trigger))
     counts = watermarked_window_counts(parsed, ["endpoint"], size, slide, allowed_lateness)
@@ -199,6 +233,33 @@ def stream_arrival_stamps(
     return spark.read.parquet(output)
 
 
+def text_log_lines(spark: SparkSession, folder: str, suffix: str = ".log") -> DataFrame:
+    """Streaming ``file_name, value`` rows from plain-text logs anywhere below ``folder``.
+
+    ``file_name`` is a file's place in the folder, up to and including ``suffix``; what a
+    log server adds after it (a part number, say) is left out.
+    """
+    lines = spark.readStream.option("recursiveFileLookup", True).text(folder)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    base = folder.rstrip("/").split("://")[-1].removeprefix("file:").lstrip("/")
+    inside = F.substring_index(path, f"/{base}/" if base else "/", -1)
+    name = F.concat(F.substring_index(inside, suffix, 1), F.lit(suffix))
+    return lines.select(F.when(F.contains(inside, F.lit(suffix)), name).otherwise(inside).alias("file_name"), "value")
+
+
+def follow_text_logs(
+    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Parse new text log lines into a table.
+
+    With ``every`` the job keeps watching the folder until it is stopped; a later run on the
+    same checkpoint goes on from there.
+    """
+    output, checkpoint = _paths(spark, "follow_text_logs", output, checkpoint)
+    append_to_table(parsed_lines(text_log_lines(spark, folder)), output, checkpoint, "follow_text_logs", every)
+    return spark.read.parquet(output)
+
+
 # ---- jobs over a folder of tables ---------------------------------------------------
 
 

@@ -69,11 +69,11 @@ def test_cosine_hand_worked(spark):
     assert got[(1, 3)] == (1, 1.0) and got[(2, 3)] == (1, 1.0)
 
 
-def test_pair_sums_blocks_agree(spark, data_root):
+def test_pair_sums_do_not_depend_on_parts(spark, data_root):
     folder = f"{data_root}/odd"
     ratings = spark.read.parquet(f"{folder}/ratings.parquet")
     one = {tuple(r) for r in pair_sums(ratings).collect()}
-    many = {tuple(r) for r in pair_sums(ratings, block_rows=50).collect()}
+    many = {tuple(r) for r in pair_sums(ratings, items_per_part=3).collect()}
     assert one == many and one
 
 

@@ -44,9 +44,9 @@ def test_pair_sums_match_brute_force_under_skew(spark):
     rows = _skewed_ratings()
     df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int")
     expected = _brute_force(rows)
-    for block_rows in (10_000_000, 100):
+    for items_per_part in (10_000, 3):
         got = {(r.item_a, r.item_b): (r.support, r.sum_xy, r.sum_xx, r.sum_yy)
-               for r in pair_sums(df, block_rows=block_rows).collect()}
+               for r in pair_sums(df, items_per_part=items_per_part).collect()}
         assert got == expected
 
 

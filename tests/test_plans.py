@@ -6,7 +6,6 @@ from contextlib import redirect_stdout
 import pytest
 
 from marquee.plans import housing, members, movies, spend, weblog
-from marquee.session import spread_to_cores
 
 JOBS = [
     spend.run_customer_spend,
@@ -50,10 +49,3 @@ def test_scans_read_only_needed_columns(spark, small_folder):
     assert "ReadSchema: struct<customer_id:bigint,amount_spent:double>" in plan
     pairs = _plan(movies.run_movie_pair_cosine(spark, small_folder))
     assert "GreaterThan(rating,3)" in pairs and "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:int>" in pairs
-
-
-def test_spread_only_when_scan_is_coarse(spark):
-    wide = spark.range(0, 1000, numPartitions=16)
-    assert spread_to_cores(wide, minimum=8) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread_to_cores(narrow, minimum=8).rdd.getNumPartitions() == 8
