@@ -27,6 +27,7 @@ from marquee.session import ensure_checkpointing
 
 SEED = 42
 _SHINGLES_AT_ONCE = 250_000
+_BLOCK_BYTES = 4 << 20  # several positions are kept for each word
 _SPACE, _ENDS = r"[\t-\r ]+", "\t\n\v\f\r "
 
 
@@ -70,7 +71,7 @@ def with_fingerprint(docs: DataFrame, shingle_words: int, keep: list[str] | None
     def make():
         return lambda texts: [fingerprint_texts(texts, shingle_words).view(np.int64)]
 
-    return add_text_columns(docs, "text", make, [T.StructField("simhash", T.LongType())], keep)
+    return add_text_columns(docs, "text", make, [T.StructField("simhash", T.LongType())], keep, _BLOCK_BYTES)
 
 
 def segment_masks(distance: int) -> list[int]:

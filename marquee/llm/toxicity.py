@@ -42,17 +42,40 @@ def expressions(token: str) -> list[str]:
     return _EXPRESSION.findall(token.lower())
 
 
+class Differences:
+    """Numbers by text, kept as sorted hashes: a tenth of the memory of a dictionary."""
+
+    def __init__(self, table: dict[str, float]):
+        keys = self._hash(list(table))
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], np.fromiter(table.values(), np.float32, len(table))[order]
+
+    @staticmethod
+    def _hash(texts: list[str]) -> np.ndarray:
+        return np.fromiter(map(hash_token, texts), np.int64, len(texts))
+
+    def of(self, texts: list[str]) -> np.ndarray:
+        """The number of each text, NaN where there is none."""
+        if not len(self.keys):
+            return np.full(len(texts), np.nan)
+        keys = self._hash(texts)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], np.nan)
+
+
 @dataclass
 class ClassModels:
     """Log-likelihood differences (toxic minus ordinary) by word and by opening letters."""
 
-    words: dict[str, float]
-    openings: dict[str, float]
+    words: Differences
+    openings: Differences
     weights: np.ndarray  # logistic weights: whole text, worst expression, constant
 
-    def difference(self, word: str) -> float:
-        found = self.words.get(word)
-        return self.openings.get(word[:PREFIX], 0.0) if found is None else found
+    def difference(self, words: list[str]) -> np.ndarray:
+        found = self.words.of(words)
+        missing = np.flatnonzero(np.isnan(found))
+        found[missing] = np.nan_to_num(self.openings.of([words[i][:PREFIX] for i in missing.tolist()]))
+        return found
 
 
 def compare_counts(counts: dict[str, tuple[int, int]]) -> tuple[dict[str, float], dict[str, float]]:
@@ -135,11 +158,14 @@ def hash_token(token: str) -> int:
 def _measure(texts: pa.Array, models: ClassModels) -> np.ndarray:
     """Per document: difference per word over the text, and of its worst expression."""
     words = Words(texts)
-    total, worst, count = (np.zeros(len(words.vocabulary)) for _ in range(3))
-    for i, token in enumerate(words.vocabulary.to_pylist()):
-        found = [models.difference(w) for w in expressions(token)]
-        if found:
-            total[i], worst[i], count[i] = sum(found), max(found), len(found)
+    inside = [expressions(token) for token in words.vocabulary.to_pylist()]
+    count = np.fromiter(map(len, inside), np.int64, len(inside))
+    total, worst = np.zeros(len(inside)), np.zeros(len(inside))
+    some = np.flatnonzero(count)
+    if len(some):
+        found = models.difference([w for names in inside for w in names])
+        starts = (np.cumsum(count) - count)[some]
+        total[some], worst[some] = np.add.reduceat(found, starts), np.maximum.reduceat(found, starts)
     n = np.maximum(words.per_document(count[words.codes]), 1)
     return np.column_stack(
         [
@@ -173,7 +199,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows_per_class: int = 1
     by_word, by_opening = compare_counts(counts)
     # A word whose counts add nothing to those of its opening letters needs no entry.
     by_word = {w: d for w, d in by_word.items() if abs(d - by_opening[w[:PREFIX]]) > 0.01}
-    models = ClassModels(by_word, by_opening, np.zeros(3))
+    models = ClassModels(Differences(by_word), Differences(by_opening), np.zeros(3))
     measured = sample.where(fold() == _CALIBRATION_FOLD)
     rows = score_columns(measured, models, raw=True).select("label", "per_word", "worst").toArrow()
     y = rows["label"].to_numpy()
