@@ -74,23 +74,27 @@ class QualityModel:
 def fit_positive_unlabelled(
     positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.05
 ) -> np.ndarray:
-    """Weights that minimise the non-negative unbiased risk under the logistic loss."""
+    """Weights of the least non-negative unbiased risk met under the logistic loss."""
     spread = np.maximum(unlabelled.std(axis=0), 1e-3)
     spread[-1] = 1
     p, u = positive / spread, unlabelled / spread
     w = np.zeros(p.shape[1])
     mean, square = np.zeros_like(w), np.zeros_like(w)
+    best, least = w.copy(), np.inf
     for step in range(1, steps + 1):
         at_p, at_u = sigmoid(p @ w), sigmoid(u @ w)
         bad = -np.log(1 - at_u + 1e-12).mean() + prior * np.log(1 - at_p + 1e-12).mean()
+        risk = max(bad, 0) - prior * np.log(at_p + 1e-12).mean() + 5e-4 * (w @ w)
+        if risk < least:
+            best, least = w.copy(), risk
         bad_slope = u.T @ at_u / len(u) - prior * (p.T @ at_p) / len(p)
         good_slope = -prior * (p.T @ (1 - at_p)) / len(p)
         # Where the estimated risk on bad text turns negative, the model fits noise: step back.
-        slope = (good_slope + bad_slope if bad >= 0 else -bad_slope) + 1e-4 * w
+        slope = (good_slope + bad_slope if bad >= 0 else -bad_slope) + 1e-3 * w
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return w / spread
+    return best / spread
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityModel:
@@ -114,7 +118,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Q
     if good.all() or not good.any():
         return QualityModel(np.zeros(FEATURES), 0.5)
     prior = min(float(share[0]), 0.99)
-    return QualityModel(fit_positive_unlabelled(x[good], x[~good], prior), prior)
+    weights = fit_positive_unlabelled(x[good], x[~good], prior)
+    # Partly spoiled texts lie between the two kinds.  Trusted ones bound the good side: the
+    # constant is lowered until the least of a thousand of them is only fairly sure to be good.
+    weights[-1] += min(0.0, 1.0 - float(np.quantile(x[good] @ weights, 0.001)))
+    return QualityModel(weights, prior)
 
 
 def shape_column(docs: DataFrame, keep: list[str]) -> DataFrame:
