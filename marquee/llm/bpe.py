@@ -8,6 +8,7 @@ through its own pattern in one pass, all others through the tokenizers library.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -132,6 +133,12 @@ class WordEncoder:
         return pa.array([self.library.decoder.decode(tokens) for tokens in lists.to_pylist()], pa.string())
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a tokenizer file, loaded once per Python worker."""
+    return WordEncoder(tokenizer_json)
+
+
 def read_tokenizer(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -147,7 +154,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, keep: list[str] | Non
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def make():
-        encoder = WordEncoder(tokenizer.value)
+        encoder = word_encoder(tokenizer.value)
 
         def compute(texts: pa.Array):
             for rows, ids, per_doc in encoder.encode(texts):

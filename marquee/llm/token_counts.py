@@ -9,6 +9,7 @@ never built.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 
@@ -59,6 +60,12 @@ class PieceCounter:
         return out
 
 
+@functools.lru_cache(maxsize=1)
+def piece_counter(name: str, content: bytes) -> PieceCounter:
+    """The counter of a tokenizer file, loaded once per Python worker."""
+    return PieceCounter(name, content)
+
+
 def pre_token_frequencies(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pre-tokens of a block, and (document, pre-token, frequency) triples."""
     uneven = pc.match_substring_regex(texts, _UNEVEN_SPACE).to_numpy(zero_copy_only=False)
@@ -106,7 +113,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        counter = PieceCounter(tokenizer_path, shared.value)
+        counter = piece_counter(tokenizer_path, shared.value)
 
         def compute(texts: pa.Array) -> list:
             n_bytes = pc.binary_length(texts).cast(pa.int64())

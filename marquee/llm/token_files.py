@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.blocks import text_slices
-from marquee.llm.bpe import WordEncoder, read_tokenizer
+from marquee.llm.bpe import read_tokenizer, word_encoder
 from marquee.llm.tables import read_corpus
 from marquee.session import scratch_path
 
@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         from pyspark import TaskContext
 
         context = TaskContext.get()
-        encoder, (files, root) = WordEncoder(tokenizer.value), _open_folder(folder)
+        encoder, (files, root) = word_encoder(tokenizer.value), _open_folder(folder)
         width = 2 if max(len(encoder.tokens), end_id + 1) <= 1 << 16 else 4
         names, own = _names(context.partitionId()), f".{context.taskAttemptId()}"
         files.create_dir(root, recursive=True)
