@@ -14,7 +14,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller node, until every node is linked to its root alone.  The number of rounds
     grows with the logarithm of the longest chain.
     """
-    one_way = lambda df: df.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    def one_way(df: DataFrame) -> DataFrame:
+        return df.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
     links = one_way(links).checkpoint()
     state = None
     while True:

@@ -151,10 +151,18 @@ def _add_up(table: pa.Table) -> pa.Table:
     return pa.table([table["block"], table["family"], table["slice"], *map(pa.array, answers), pa.array(distinct)], names=["block", "family", "slice", "kept", "deleted", "distinct"])
 
 
+def _grid_steps(p: np.ndarray) -> np.ndarray:
+    """Each probability as a step of the grid, -999 for 0."""
+    return np.where(p > 0, np.rint(_GRID * np.log2(np.maximum(p, 1e-300))), -999).astype(np.int64)
+
+
 def learn_weights(tally: dict[str, np.ndarray], even: float, rounds: int = 60) -> np.ndarray:
     """Mixture weights (bigram, word, even share) of each bucket, by expectation-maximisation."""
     weights = np.tile([0.3, 0.6, 0.1], (BUCKETS, 1))
-    power = lambda q: np.where(q > -999, 2.0 ** (q / _GRID), 0.0)
+
+    def power(steps: np.ndarray) -> np.ndarray:
+        return np.where(steps > -999, 2.0 ** (steps / _GRID), 0.0)
+
     for b in range(BUCKETS):
         here = tally["bucket"] == b
         if not here.any():
@@ -260,9 +268,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for block, kept, _, pairs, _ in counted(batches):
             use = block.folds == DELETED
             context, word, pair = kept[block.before[use]], kept[block.codes[use]], pairs[use]
-            grid = lambda p, c: np.where(c > 0, np.rint(_GRID * np.log2(np.maximum(p, 1e-300))), -999).astype(np.int64)
-            of_pair = grid(pair / np.maximum(context, 1), pair)
-            of_word = grid(word / max(kept_tokens, 1), word)
+            of_pair = _grid_steps(pair / np.maximum(context, 1))
+            of_word = _grid_steps(word / max(kept_tokens, 1))
             keys, n = np.unique((_bucket(context) * 1000 - of_pair) * 1000 - of_word, return_counts=True)
             yield pa.RecordBatch.from_pydict(
                 {"bucket": keys // 1_000_000, "pair": -(keys // 1000 % 1000), "word": -(keys % 1000), "n": n.astype(np.int64)}

@@ -88,9 +88,12 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with their own columns."""
-    taken = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies"))
-    repeated = docs.join(taken, docs["doc_id"] == taken["_taken_id"])
+    """The documents of the mix, each as often as it is taken, with their own columns.
+
+    Rows that share a doc_id, or have none, are all taken as often as the most taken of them.
+    """
+    taken = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies"))
+    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken_id"]))
     return repeated.withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 

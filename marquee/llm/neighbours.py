@@ -118,7 +118,9 @@ def nearest(
         numbered = df.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(name))
         return numbered.groupBy(name).applyInArrow(pack, f"{name} long, {name}_ids binary, {name}_data binary")
 
-    everywhere = lambda df, n, name: df.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
+    def everywhere(df: DataFrame, n: int, name: str) -> DataFrame:
+        return df.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
+
     candidates = everywhere(blocks(data, n_blocks, "c"), n_query_blocks, "q")
     queries = everywhere(blocks(data.where("query"), n_query_blocks, "q"), n_blocks, "c")
 

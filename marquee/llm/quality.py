@@ -108,7 +108,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Q
     share = marked.agg(F.avg("quality"), F.count_if(F.col("quality") == 1)).first()
     if not share[1]:
         return QualityModel(np.zeros(FEATURES), 0.5)
-    first = lambda df: df.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
+    def first(ids: DataFrame) -> DataFrame:
+        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
     trusted = first(marked.where("quality = 1").select("doc_id")).withColumn("trusted", F.lit(True))
     others = first(docs.where(fold() != 0).select("doc_id")).withColumn("trusted", F.lit(False))
     chosen = docs.select("doc_id", "text").join(F.broadcast(trusted.union(others)), "doc_id")

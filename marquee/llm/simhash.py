@@ -114,7 +114,10 @@ def join_up(values: np.ndarray, groups: np.ndarray, distance: int) -> tuple[np.n
 def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     """(a, b) links between distinct fingerprints (column ``simhash``) that join up all
     those within ``distance`` bits."""
-    signed = lambda m: m - (1 << 64) if m >> 63 else m
+
+    def signed(mask: int) -> int:
+        return mask - (1 << 64) if mask >> 63 else mask
+
     variants = [
         F.struct(F.lit(64 * s + bit).alias("kind"), F.col("simhash").bitwiseAND(F.lit(signed(mask & ~(1 << bit)))).alias("rest"))
         for s, mask in enumerate(segment_masks(distance))
@@ -171,9 +174,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int
     Of rows that repeat a doc_id one stays.  Rows without an id count as one more document.
     """
     groups = near_duplicate_groups(docs, shingle_words, distance)
-    key = lambda: F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_key")
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key()).distinct()
-    return docs.select("*", key()).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    key = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_key")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key).distinct()
+    return docs.select("*", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

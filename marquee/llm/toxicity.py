@@ -116,8 +116,8 @@ def compare_counts(counts: dict[str, tuple[int, int]]) -> tuple[dict[str, float]
         return by_opening[key][0] / share, by_opening[key][1] / share
 
     by_word = smooth(counts, pooled, from_opening)
-    ratio = lambda table: {w: math.log(p[1] / p[0]) for w, p in table.items()}
-    return ratio(by_word), ratio(by_opening)
+    by_word, by_opening = ({w: math.log(p[1] / p[0]) for w, p in table.items()} for table in (by_word, by_opening))
+    return by_word, by_opening
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

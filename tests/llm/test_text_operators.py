@@ -163,6 +163,15 @@ def test_mix_meets_targets(docs, texts):
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix_sources(docs.repartition(5)).collect()))
 
 
+def test_mixed_rows_with_equal_or_no_ids(spark):
+    rows = [(1, "a b c", "s", "x"), (1, "a b c", "s", "x"), (None, "d e", "s", "y"), (2, None, None, "z"), (3, "f", None, "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
+    mixed = mixing.mixed_documents(docs)
+    count = collections.Counter(map(tuple, mixed.collect()))
+    assert mixed.columns == docs.columns and set(count) <= set(rows)
+    assert count[rows[0]] % 2 == 0 and all(n <= 2 * rows.count(r) for r, n in count.items())
+
+
 def labelled(spark):
     """Made-up documents; every fifth is rude, every seventh is shouted spam."""
     rnd = random.Random(3)
