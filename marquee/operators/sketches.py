@@ -5,20 +5,17 @@
   ones cost a fixed-size sketch.
 * ``approx_quantiles`` uses Spark's Greenwald-Khanna summaries; the returned
   values are members of the data.
-* ``heavy_hitters`` runs a Misra-Gries summary of ``k`` counters in every
-  partition (Arrow batches into pandas) and sums the summaries, so each item's
-  count is under-estimated by at most ``rows / (k + 1)``.
+* ``sketch_distinct`` keeps one sketch per group that stays small for few values, in
+  a single pass.
+* ``heavy_hitters`` keeps Spark's frequent-items sketch over all rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.session import ensure_checkpointing
 
@@ -61,6 +58,24 @@ def approx_distinct(
     return out.select(group, estimate.cast("bigint").alias(estimate_name), rows_name)
 
 
+def sketch_distinct(
+    df: DataFrame,
+    group: str,
+    value: str,
+    estimate_name: str = "estimate",
+    rows_name: str = "rows",
+    log_size: int = 12,
+) -> DataFrame:
+    """Estimated distinct ``value`` per ``group``, in one pass over the data.
+
+    A sketch lists its values while they are few and then keeps ``2**log_size`` registers,
+    for a standard error of 1.6% by default.
+    """
+    # Sketches skip empty strings; hashing first makes them count.
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), log_size))
+    return df.groupBy(group).agg(F.greatest(distinct, F.lit(1)).alias(estimate_name), F.count(F.lit(1)).alias(rows_name))
+
+
 def approx_quantiles(
     df: DataFrame,
     group: str,
@@ -91,56 +106,25 @@ def approx_quantiles(
     )
 
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("item", T.StringType()),
-        T.StructField("hits", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["item"].value_counts(dropna=False)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"item": counters.index.astype(object), "hits": counters.values, "is_total": False})
-        total = pd.DataFrame({"item": [None], "hits": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarise
-
-
 def heavy_hitters(
     df: DataFrame,
     item: str,
     share: float = 0.01,
     error: float = 0.001,
-    item_name: str | None = None,
     estimate_name: str = "hits_estimate",
 ) -> DataFrame:
     """Items with at least ``share`` of all rows, with counts within ``error`` of rows.
 
     Every item with true count >= ``share * N`` is reported and none below
-    ``share * N - error * N``.  Summaries have at most ``k = ceil(1/error)`` entries
-    per partition, so the shuffle after the pass is bounded by partitions * k.
+    ``(share - error) * N``.  One pass keeps a frequent-items sketch, whose error is below
+    four rows in its number of tracked items.
     """
-    k = math.ceil(1.0 / error)
-    summaries = df.select(F.col(item).cast("string").alias("item")).mapInPandas(_misra_gries(k), _SUMMARY)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("hits").alias("hits"))
-    ensure_checkpointing(df.sparkSession)
-    # The merged summary is small (bounded by partitions * k); pin it so the data is read once.
-    merged = merged.checkpoint(eager=True)
-    total = merged.where("is_total").agg(F.sum("hits")).first()[0] or 0
-    threshold = (share - 1.0 / (k + 1)) * total
-    return merged.where(~F.col("is_total") & (F.col("hits") >= F.lit(threshold))).select(
-        F.col("item").alias(item_name or item), F.col("hits").cast("bigint").alias(estimate_name)
+    tracked = math.ceil(4 / error)
+    most = math.ceil(1 / (share - error))  # no more items can hold that share
+    found = df.agg(
+        F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(tracked)).alias("_top"),
+        F.count(F.lit(1)).alias("_rows"),
+    ).select("_rows", F.explode("_top").alias("_hit"))
+    return found.where(F.col("_hit.count") >= share * F.col("_rows")).select(
+        F.col("_hit.item").alias(item), F.col("_hit.count").alias(estimate_name)
     )

@@ -9,6 +9,7 @@ sale always fall on the same side.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.numeric import exact_decimal, round_ratio_half_up
+from marquee.operators.places import nearest_neighbours
 from marquee.operators.quality import count_checks, repeated_rows
 from marquee.session import scratch_path
 from marquee.sources.tables import read_table
@@ -162,6 +164,57 @@ def describe_tree(model: DecisionTreeRegressionModel, path: str, train_rows: int
     ]
 
 
+def price_vs_neighbours(sales: DataFrame, k: int = 10) -> DataFrame:
+    """Each sale's price beside the median of its ``k`` nearest sales, to find entry errors.
+
+    Copies of a sale count once; sales without a position or price are left out.
+    """
+    points = (
+        sales.select(F.col("sale_id").alias("id"), "latitude", "longitude", F.col(LABEL).alias("value"))
+        .dropna()
+        .dropDuplicates(["id"])
+    )
+    near = nearest_neighbours(points, k)
+    prices, n = F.array_sort("near.value"), F.size("near")
+    median = (F.get(prices, F.floor((n - 1) / 2).cast("int")) + F.get(prices, F.floor(n / 2).cast("int"))) / 2
+    return near.select("id", "value", median.alias("local_price"), F.array_max("near.metres").alias("reach_m")).select(
+        F.col("id").alias("sale_id"),
+        F.col("value").alias(LABEL),
+        "local_price",
+        (F.col("value") / F.nullif("local_price", F.lit(0.0))).alias("price_ratio"),
+        "reach_m",
+    )
+
+
+def price_drivers(sales: DataFrame) -> DataFrame:
+    """Least-squares effect of each feature on the unit price, with its standard error.
+
+    One aggregate gathers means and covariances; what is solved is a system of three
+    equations.  Centred sums keep it exact for features of very different size.  With no
+    more rows than terms the standard errors are NULL, and without rows everything is.
+    """
+    columns = [*FEATURES, LABEL]
+    pairs = [(a, b) for a in columns for b in columns]
+    found = usable_sales(sales).agg(
+        F.count(F.lit(1)), *[F.avg(c) for c in columns], *[F.covar_pop(F.col(a), F.col(b)) for a, b in pairs]
+    ).first()
+    n, terms = found[0], ["intercept", *FEATURES]
+    slopes, errors = [None] * len(terms), [None] * len(terms)
+    if n:
+        means = np.array(found[1 : 1 + len(columns)], dtype=float)
+        spread = np.array(found[1 + len(columns) :], dtype=float).reshape(len(columns), -1)
+        inverse = np.linalg.pinv(spread[:-1, :-1], hermitian=True)
+        effects = inverse @ spread[:-1, -1]
+        slopes = [float(means[-1] - effects @ means[:-1]), *effects.tolist()]
+        if n > len(terms):
+            variance = n * max(spread[-1, -1] - effects @ spread[:-1, -1], 0) / (n - len(terms))
+            of_mean = 1 + means[:-1] @ inverse @ means[:-1]
+            errors = np.sqrt(variance / n * np.array([of_mean, *np.diag(inverse)])).tolist()
+    return sales.sparkSession.createDataFrame(
+        list(zip(terms, slopes, errors, strict=True)), "term string, coefficient double, standard_error double"
+    )
+
+
 # ---- jobs ----------------------------------------------------------------------------
 
 
@@ -214,6 +267,14 @@ def run_house_price_tree_model(spark: SparkSession, folder: str, output: str | N
     )
 
 
+def run_price_vs_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    return price_vs_neighbours(read_table(spark, folder, "house_sales"))
+
+
+def run_price_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return price_drivers(read_table(spark, folder, "house_sales"))
+
+
 def load_tree(path: str) -> DecisionTreeRegressionModel:
     return DecisionTreeRegressionModel.load(path)
 
@@ -248,3 +309,20 @@ SELECT sale_id, [house_age, distance_to_station, CAST(convenience_stores AS DOUB
 FROM house_sales
 WHERE house_age IS NOT NULL AND distance_to_station IS NOT NULL AND convenience_stores IS NOT NULL
 """
+
+PRICE_VS_NEIGHBOURS_SQL = """
+WITH s AS (
+  SELECT DISTINCT sale_id, unit_price, radians(latitude) AS lat, radians(longitude) AS lon
+  FROM house_sales WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND unit_price IS NOT NULL),
+pairs AS (
+  SELECT a.sale_id, b.sale_id AS other, b.unit_price,
+         CAST(ROUND(2 * 6371000 * asin(LEAST(1, sqrt(pow(sin((a.lat - b.lat) / 2), 2)
+              + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2))))) AS BIGINT) AS metres
+  FROM s a JOIN s b ON a.sale_id <> b.sale_id),
+near AS (
+  SELECT sale_id, median(unit_price) AS local_price, MAX(metres) AS reach_m
+  FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY metres, other) AS place FROM pairs) p
+  WHERE place <= 10 GROUP BY sale_id)
+SELECT s.sale_id, s.unit_price, n.local_price, s.unit_price / NULLIF(n.local_price, 0) AS price_ratio, n.reach_m
+FROM s LEFT JOIN near n USING (sale_id)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.access_log import utc_day
+from marquee.functions.access_log import parse_access_log, utc_day
 from marquee.functions.genres import genre_count, genre_mask, shared_genres
 from marquee.operators.pairs import anchor_pair_sums, pair_cosine, pair_sums
 from marquee.operators.quality import anti_join_count, count_checks, repeated_rows
@@ -183,6 +183,28 @@ def distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
     )
 
 
+def movie_views_and_raters(log: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Views and visitors of each catalogued movie's page beside its raters.
+
+    A view is a line whose path, without its query string, is ``/movies/<movie_id>``.
+    Views are counted per visitor first, which spreads a popular page.
+    """
+    prefix = "/movies/"
+    path = F.substring_index("endpoint", "?", 1)
+    pages = parse_access_log(log).where(path.startswith(prefix))
+    per_visitor = pages.groupBy(F.substring(path, len(prefix) + 1, 1 << 30).alias("page"), "host").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    views = per_visitor.groupBy("page").agg(F.sum("_n").alias("views"), F.count(F.lit(1)).alias("visitors"))
+    raters = ratings.select("movie_id", "user_id").distinct().groupBy("movie_id").agg(F.count("user_id").alias("raters"))
+    found = (
+        movies.select("movie_id", "title", F.col("movie_id").cast("string").alias("page"))
+        .join(views, "page", "left")
+        .join(raters, "movie_id", "left")
+    )
+    return found.select("movie_id", "title", "views", "visitors", "raters").na.fill(0, ["views", "visitors", "raters"])
+
+
 # ---- similarity --------------------------------------------------------------------
 
 
@@ -274,6 +296,29 @@ def similar_movies_all_anchors(
     return ranked.select("anchor_id", "rank", "movie_id", "score", "support", "overlap")
 
 
+def recommend_from_similar_movies(
+    ratings: DataFrame, movies: DataFrame, neighbours: DataFrame, rating_above: int = RATING_ABOVE, k: int = TOP_K
+) -> DataFrame:
+    """Up to ``k`` unrated movies per member, by how many liked movies they are similar to.
+
+    ``neighbours`` is the table of ``similar_movies_all_anchors``.  Equal numbers are ordered
+    by the best similarity.  A movie with any rating row of a member is never offered to them.
+    """
+    rated = ratings.groupBy("user_id", "movie_id").agg(F.max("rating").alias("best_rating"))
+    liked = rated.where(F.col("best_rating") > rating_above).select("user_id", F.col("movie_id").alias("anchor_id"))
+    offers = (
+        liked.join(neighbours.select("anchor_id", "movie_id", "score"), "anchor_id")
+        .groupBy("user_id", "movie_id")
+        .agg(F.count(F.lit(1)).cast("int").alias("liked_neighbours"), F.max("score").alias("best_score"))
+        .join(rated, ["user_id", "movie_id"], "left_anti")
+    )
+    order = [F.col("liked_neighbours").desc(), F.round("best_score", 9).desc(), F.col("movie_id").asc()]
+    ranked = top_k_per_group(offers, ["user_id"], order, k)
+    return ranked.join(movies.select("movie_id", "title"), "movie_id", "left").select(
+        "user_id", "rank", "movie_id", "title", "liked_neighbours", "best_score"
+    )
+
+
 # ---- jobs ----------------------------------------------------------------------------
 
 
@@ -356,6 +401,19 @@ def run_similar_movies_all_anchors(spark: SparkSession, folder: str, output: str
     return spark.read.parquet(output)
 
 
+def run_movie_views_and_raters(spark: SparkSession, folder: str) -> DataFrame:
+    return movie_views_and_raters(read_table(spark, folder, "access_log"), _movies(spark, folder), _ratings(spark, folder))
+
+
+def run_recommend_from_similar_movies(
+    spark: SparkSession, folder: str, support_above: int = SUPPORT_ABOVE
+) -> DataFrame:
+    """Suggestions for every member who rated; small sites need a lower ``support_above``."""
+    ratings, movies = _ratings(spark, folder), _movies(spark, folder)
+    neighbours = similar_movies_all_anchors(ratings, movies, support_above=support_above)
+    return recommend_from_similar_movies(ratings, movies, neighbours)
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------------
 
 _MASK_SQL = " | ".join(
@@ -482,3 +540,30 @@ SELECT * FROM (
   FROM both_ends) r
 WHERE rank <= 10
 """
+
+MOVIE_VIEWS_AND_RATERS_SQL = r"""
+WITH pages AS (
+  SELECT split_part(regexp_extract(value, '"(\S+)\s(\S+)\s*(\S*)"', 2), '?', 1) AS path,
+         regexp_extract(value, '^(\S+)\s', 1) AS host
+  FROM access_log),
+views AS (SELECT path, COUNT(*) AS views, COUNT(DISTINCT host) AS visitors FROM pages GROUP BY path),
+raters AS (SELECT movie_id, COUNT(DISTINCT user_id) AS raters FROM ratings GROUP BY movie_id)
+SELECT m.movie_id, m.title, COALESCE(v.views, 0) AS views, COALESCE(v.visitors, 0) AS visitors,
+       COALESCE(r.raters, 0) AS raters
+FROM movies m LEFT JOIN views v ON v.path = '/movies/' || m.movie_id LEFT JOIN raters r ON r.movie_id = m.movie_id
+"""
+
+RECOMMEND_FROM_SIMILAR_MOVIES_SQL = f"""
+WITH near AS ({SIMILAR_MOVIES_ALL_ANCHORS_SQL}),
+liked AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating > 3),
+offers AS (
+  SELECT l.user_id, n.movie_id, CAST(COUNT(*) AS INTEGER) AS liked_neighbours, MAX(n.score) AS best_score
+  FROM liked l JOIN near n ON n.anchor_id = l.movie_id
+  WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = l.user_id AND r.movie_id = n.movie_id)
+  GROUP BY 1, 2)
+SELECT o.user_id, o.rank, o.movie_id, m.title, o.liked_neighbours, o.best_score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id
+    ORDER BY liked_neighbours DESC, ROUND(best_score, 9) DESC, movie_id) AS INTEGER) AS rank
+  FROM offers) o JOIN movies m USING (movie_id)
+WHERE o.rank <= 10
+"""

@@ -6,8 +6,9 @@ checkpoints its lineage to the session's checkpoint folder.  Ids are cast to
 32-bit integers, which ALS requires; a value that does not fit fails the cast
 instead of being silently wrapped.
 
-One model is fitted per (session, folder, settings) and reused, so the
-single-member and all-member reports agree row for row.
+The seed is fixed, so reports that fit their own model on the same ratings agree.
+``tune_recommender`` chooses the number of factors and the regularisation by the error on
+later ratings.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.ranking import with_position
 from marquee.session import ensure_checkpointing, scratch_path
 from marquee.sources.tables import read_table
 
@@ -24,6 +26,8 @@ MAX_ITER = 5
 REG_PARAM = 0.01
 SEED = 42
 TOP_K = 10
+TUNED_RANKS = (5, 10, 20)
+TUNED_REG_PARAMS = (0.01, 0.1)
 
 
 def training_ratings(ratings: DataFrame) -> DataFrame:
@@ -100,6 +104,58 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items).withColumnRenamed("features", "factors")
 
 
+def split_by_time(ratings: DataFrame, train_percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """Earlier ratings for training, and later ones of members and movies known by then.
+
+    The cut is the time of the row at ``train_percent`` of all timed ratings; rows of that
+    very time belong to the training side.
+    """
+    rated = ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
+    place = -(-rated.count() * train_percent // 100)
+    at = with_position(rated.select("rated_at"), [F.col("rated_at")]).where(F.col("position") == place).first()
+    cutoff = F.lit(at["rated_at"] if at else None).cast("bigint")
+    train = rated.where(F.col("rated_at") <= cutoff)
+    later = rated.where(F.col("rated_at") > cutoff)
+    for key in ("user_id", "movie_id"):
+        later = later.join(train.select(key).distinct(), key, "left_semi")
+    return train, later
+
+
+def tune_recommender(
+    ratings: DataFrame,
+    output: str,
+    ranks: tuple[int, ...] = TUNED_RANKS,
+    reg_params: tuple[float, ...] = TUNED_REG_PARAMS,
+) -> DataFrame:
+    """Compare settings by their error on later ratings; save the best, fitted to all ratings.
+
+    Returns a row per setting.  Ties go to fewer factors, then to the stronger
+    regularisation.  Without later ratings the errors are NULL and all settings tie.
+    """
+    spark = ratings.sparkSession
+    ensure_checkpointing(spark)
+    train, later = split_by_time(ratings)
+    later = later.select(F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("item"), "rating").checkpoint()
+    train_rows, train_mean = train.agg(F.count(F.lit(1)), F.avg("rating")).first()
+
+    def error(predicted: DataFrame, prediction) -> float | None:
+        return predicted.agg(F.sqrt(F.avg(F.pow(prediction - F.col("rating"), 2)))).first()[0]
+
+    test_rows, baseline = later.count(), error(later, F.lit(train_mean))
+    settings = [(rank, reg) for rank in ranks for reg in reg_params]
+    errors = {
+        s: error(fit_als(train, rank=s[0], reg_param=s[1]).transform(later), F.col("prediction")) if test_rows else None
+        for s in settings
+    }
+    best = min(settings, key=lambda s: (float("inf") if errors[s] is None else errors[s], s[0], -s[1]))
+    if not training_ratings(ratings).isEmpty():
+        fit_als(ratings, rank=best[0], reg_param=best[1]).write().save(output)
+    return spark.createDataFrame(
+        [(*s, train_rows, test_rows, errors[s], baseline, s == best) for s in settings],
+        "factors int, regularisation double, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double, chosen boolean",
+    )
+
+
 # ---- jobs ----------------------------------------------------------------------------
 
 
@@ -123,3 +179,8 @@ def run_recommend_all_raters(spark: SparkSession, folder: str, output: str | Non
     recs = recommend_all_raters(trained_model(spark, folder), read_table(spark, folder, "movies"))
     recs.write.mode("error").parquet(output)
     return spark.read.parquet(output)
+
+
+def run_tune_recommender(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Tune on the site's ratings and save the chosen model to ``output``."""
+    return tune_recommender(read_table(spark, folder, "ratings"), output or scratch_path(spark, "models", "recommender"))

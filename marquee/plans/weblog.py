@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.access_log import PARSED_COLUMNS, file_hour, parse_access_log, utc_day, utc_hour
 from marquee.operators.ranking import top_k, top_k_per_group
-from marquee.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from marquee.operators.sketches import approx_quantiles, heavy_hitters, sketch_distinct
 from marquee.operators.windows import windowed_counts
 from marquee.session import scratch_path
 from marquee.sources.tables import read_table
@@ -142,7 +142,7 @@ def visitor_sessions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
 
 
 def distinct_hosts_per_endpoint(log: DataFrame) -> DataFrame:
-    return approx_distinct(
+    return sketch_distinct(
         parsed(log), "endpoint", "host", estimate_name="hosts_estimate", rows_name="lines"
     )
 

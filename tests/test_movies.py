@@ -15,6 +15,7 @@ CASES = [
     (movies.run_ratings_by_age, movies.RATINGS_BY_AGE_SQL),
     (movies.run_ratings_monthly_volume, movies.RATINGS_MONTHLY_VOLUME_SQL),
     (movies.run_ratings_quality_report, movies.RATINGS_QUALITY_REPORT_SQL),
+    (movies.run_movie_views_and_raters, movies.MOVIE_VIEWS_AND_RATERS_SQL),
     (movies.run_co_liked_pair_support, movies.CO_LIKED_PAIR_SUPPORT_SQL),
     (movies.run_movie_pair_cosine, movies.MOVIE_PAIR_COSINE_SQL),
     (movies.run_movie_pair_genre_overlap, movies.MOVIE_PAIR_GENRE_OVERLAP_SQL),

@@ -1,8 +1,12 @@
+import numpy as np
+import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from marquee.plans import recommend
+from marquee.plans import movies, recommend
 from marquee.sources.files import key_table
+from tests.oracle import assert_same_rows
 
 
 def test_recommendation_invariants(spark, medium_folder):
@@ -34,3 +38,29 @@ def test_factor_table(spark, medium_folder):
     sizes = factors.select(F.size("factors").alias("n")).distinct().collect()
     assert [r.n for r in sizes] == [10]
     assert {r.side for r in factors.select("side").distinct().collect()} == {"member", "movie"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_suggestions_from_similar_movies(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    sql = movies.RECOMMEND_FROM_SIMILAR_MOVIES_SQL.replace("support > 100", "support > 3")
+    assert assert_same_rows(movies.run_recommend_from_similar_movies(spark, folder, support_above=3), folder, sql) > 0
+
+
+def test_tuning_saves_the_best_model(spark, medium_folder, scratch):
+    found = recommend.run_tune_recommender(spark, medium_folder, f"{scratch}/model").collect()
+    timed = spark.read.parquet(f"{medium_folder}/ratings.parquet").dropna(subset=["rating", "rated_at"]).toPandas()
+    cutoff = np.sort(timed["rated_at"])[int(np.ceil(0.8 * len(timed))) - 1]
+    train, later = timed[timed["rated_at"] <= cutoff], timed[timed["rated_at"] > cutoff]
+    later = later[later["user_id"].isin(train["user_id"]) & later["movie_id"].isin(train["movie_id"])]
+    assert len(found) == 6 and {(r.train_rows, r.test_rows) for r in found} == {(len(train), len(later))}
+    assert found[0].baseline_rmse == pytest.approx(float(np.sqrt(((later["rating"] - train["rating"].mean()) ** 2).mean())))
+    (best,) = [r for r in found if r.chosen]
+    assert best.rmse == min(r.rmse for r in found)
+    assert ALSModel.load(f"{scratch}/model").rank == best.factors
+
+
+def test_tuning_without_ratings(spark, scratch):
+    none = spark.createDataFrame([], "user_id long, movie_id long, rating int, rated_at long")
+    found = recommend.tune_recommender(none, f"{scratch}/model").collect()
+    assert [(r.factors, r.regularisation) for r in found if r.chosen] == [(5, 0.1)] and found[0].rmse is None
