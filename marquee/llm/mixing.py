@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import read_corpus
@@ -20,6 +20,7 @@ from marquee.session import ensure_checkpointing
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
+SEED = 17
 
 
 def source_targets(totals: DataFrame, budget_share: float, most_epochs: float, weights: tuple[int, ...]) -> DataFrame:
@@ -46,24 +47,28 @@ def source_targets(totals: DataFrame, budget_share: float, most_epochs: float, w
     return ranked.select("source", "source_size", F.least(F.col("weight") * level, limit).alias("target"))
 
 
+def random_key(seed: int) -> Column:
+    """A number from 0 to 2^63 from a document's id and text, so rows without an id differ too."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+
+
 def mix_sources(
     docs: DataFrame,
     budget_share: float = 1.5,
     most_epochs: float = 2.0,
     weights: tuple[int, ...] = WEIGHTS,
-    seed: int = 17,
+    seed: int = SEED,
 ) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns doc_id, size (words), source_size, target, copies and taken (size times
+    Returns doc_id, key, size (words), source_size, target, copies and taken (size times
     copies), one row per input row.  A null text has size 0.  Each source gives its whole
     epochs and then the documents with the smallest keys up to its target, to within half
     a document.  Reruns agree.  An empty table gives an empty result.
     """
     ensure_checkpointing(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
-    sizes = docs.select("doc_id", "source", size.alias("size"), key.alias("key")).checkpoint()
+    sizes = docs.select("doc_id", "source", size.alias("size"), random_key(seed).alias("key")).checkpoint()
     slots = math.ceil(math.sqrt(sizes.count())) or 1
     sizes = sizes.withColumn("slot", F.floor(F.col("key") / F.lit(2.0**63) * slots))
 
@@ -83,17 +88,17 @@ def mix_sources(
     epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     rest = F.col("target") - epochs * F.col("source_size")
     return placed.withColumn("copies", (epochs + F.when(place <= rest, 1).otherwise(0)).cast("int")).select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
+        "doc_id", "key", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with their own columns.
 
-    Rows that share a doc_id, or have none, are all taken as often as the most taken of them.
+    Rows that repeat both id and text are all taken as often as the most taken of them.
     """
-    taken = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken_id"]))
+    taken = mix_sources(docs).where("taken > 0").groupBy(F.col("key").alias("_key")).agg(F.max("copies").alias("_copies"))
+    repeated = docs.withColumn("_own_key", random_key(SEED)).join(taken, F.col("_own_key") == F.col("_key"))
     return repeated.withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 

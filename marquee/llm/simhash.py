@@ -5,7 +5,8 @@ hashes.  To find all fingerprints within ``distance`` bits, the 64 bits are cut
 segments that two such fingerprints differ by at most one bit in one of them.  Each segment
 is indexed once per bit with that bit left out; two segments that differ by at most one bit
 share such a variant.  Equal variants meet in one place, are compared on all 64 bits, and
-leave as many links as join them up, not all pairs.
+leave as many links as join them up, not all pairs.  A variant that very many fingerprints
+share is cut into parts, and every two parts meet in a place of their own.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.llm.blocks import add_text_columns
 from marquee.llm.components import connected_components
 from marquee.llm.tables import read_corpus
-from marquee.session import ensure_checkpointing
+from marquee.session import ensure_checkpointing, scratch_path
 
 SEED = 42
 _SHINGLES_AT_ONCE = 250_000
@@ -111,9 +112,13 @@ def join_up(values: np.ndarray, groups: np.ndarray, distance: int) -> tuple[np.n
     return np.concatenate(left), np.concatenate(right)
 
 
-def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
+def near_links(fingerprints: DataFrame, distance: int, most_together: int = 50_000) -> DataFrame:
     """(a, b) links between distinct fingerprints (column ``simhash``) that join up all
-    those within ``distance`` bits."""
+    those within ``distance`` bits.
+
+    About ``2 * most_together`` fingerprints meet in one place at most; this bounds memory
+    and leaves the result as it is.
+    """
 
     def signed(mask: int) -> int:
         return mask - (1 << 64) if mask >> 63 else mask
@@ -127,6 +132,16 @@ def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     indexed = fingerprints.select("simhash", F.explode(F.array(*variants)).alias("v")).select(
         "simhash", F.xxhash64("v.kind", "v.rest").alias("variant")
     )
+    crowded = indexed.groupBy("variant").agg(F.ceil(F.count("*") / most_together).alias("parts")).where("parts > 1")
+    path = scratch_path(fingerprints.sparkSession, "crowded_variants")
+    crowded.write.parquet(path)  # Spark then knows its size, which is mostly nothing
+    crowded = fingerprints.sparkSession.read.parquet(path)
+    own = F.pmod(F.xxhash64("simhash"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda part: part != own)
+    places = F.transform(others, lambda part: F.xxhash64("variant", F.least(part, own), F.greatest(part, own)))
+    indexed = indexed.join(crowded, "variant", "left").select(
+        "simhash", F.explode(F.when(F.col("parts").isNull(), F.array("variant")).otherwise(places)).alias("variant")
+    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, variants = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -150,33 +165,43 @@ def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """(doc_id, simhash, component_id) of every document.
+    """(doc_id, text_hash, simhash, component_id, stays) of every document.
 
     ``component_id`` is the least doc_id that can be reached through links of at most
     ``distance`` differing bits.  Documents without words share fingerprint 0 and are linked
-    like any others.  A null doc_id never stands for a group that has another id.
+    like any others.  A null doc_id never stands for a group that has another id.  ``stays``
+    marks the group's document with the least doc_id and, among equal ids, the least hash.
     """
     ensure_checkpointing(docs.sparkSession)
-    marked = with_fingerprint(docs, shingle_words, keep=["doc_id"]).checkpoint()
-    distinct = marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    marked = with_fingerprint(hashed, shingle_words, keep=["doc_id", "text_hash"]).checkpoint()
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = marked.groupBy("simhash").agg(F.min(rank).alias("first")).checkpoint()
     roots = connected_components(near_links(distinct.select("simhash"), distance))
     grouped = distinct.join(roots, distinct["simhash"] == roots["node"], "left").select(
-        "simhash", "first_id", F.coalesce("root", "simhash").alias("root")
+        "simhash", "first", F.coalesce("root", "simhash").alias("root")
+    )
+    least = grouped.groupBy("root").agg(F.min("first").alias("least"))
+    components = grouped.join(least, "root").select("simhash", "least")
+    return marked.join(components, "simhash").select(
+        "doc_id", "text_hash", "simhash", F.col("least.doc_id").alias("component_id"), (rank == F.col("least")).alias("stays")
     )
-    least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = grouped.join(least, "root").select("simhash", "component_id")
-    return marked.join(components, "simhash").select("doc_id", "simhash", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """The document with the least doc_id of each group, with its own columns.
+    """One document of each group, the one with the least doc_id, with its own columns.
 
-    Of rows that repeat a doc_id one stays.  Rows without an id count as one more document.
+    Of rows that repeat both id and text one stays.  Texts without an id stay unless they
+    are near another text.
     """
+
+    def keys(text_hash: Column) -> list[Column]:
+        return [F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"), text_hash.alias("_text")]
+
     groups = near_duplicate_groups(docs, shingle_words, distance)
-    key = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_key")
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key).distinct()
-    return docs.select("*", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    kept = groups.where("stays").select(*keys(F.col("text_hash"))).distinct()
+    found = docs.select("*", *keys(F.xxhash64("text"))).join(kept, ["_id", "_text"], "left_semi")
+    return found.dropDuplicates(["_id", "_text"]).select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,6 +115,42 @@ def test_links_survive_large_groups():
     assert len(a) == len(values) - 1 and (np.bitwise_count(a ^ b) <= 4).all()
 
 
+def test_crowded_variants_lose_no_link(spark):
+    """Made-up fingerprints that share most bits, cut into parts of a few."""
+    rnd = random.Random(5)
+    base = rnd.getrandbits(62)
+    values = sorted({base ^ rnd.getrandbits(9) << rnd.choice([0, 20, 50]) for _ in range(400)})
+    prints = spark.createDataFrame([(v,) for v in values], "simhash long")
+
+    def groups(links):
+        group = {v: v for v in values}
+        changed = True
+        while changed:
+            changed = False
+            for a, b in links:
+                least = min(group[a], group[b])
+                changed |= group[a] != group[b]
+                group[a] = group[b] = least
+        return group
+
+    near = [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 2]
+    for most_together in (7, 50_000):
+        links = [tuple(r) for r in simhash.near_links(prints, 2, most_together).collect()]
+        assert all((a ^ b).bit_count() <= 2 for a, b in links)
+        assert groups(links) == groups(near)
+
+
+def test_near_duplicates_without_ids(spark):
+    """Made-up rows: different texts without an id all stay, repeated ones once."""
+    texts = ["one two three four five", "six seven eight nine ten", None, "", "one two three four five"]
+    rows = [(None, t, 1) for t in texts] + [(7, texts[0], 2), (7, "eleven twelve thirteen fourteen", 3), (7, texts[0], 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, stays int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
+    assert found == sorted([(0, ""), (0, texts[1]), (7, texts[0]), (7, rows[-2][1])])
+
+
 def test_fingerprints_follow_edits(docs, texts):
     got = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
     order, same = sorted(texts), {}
