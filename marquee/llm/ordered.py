@@ -7,6 +7,7 @@ packed, and it is sent to the range before as well.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,12 +39,13 @@ def with_next_document(
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    wanted = int(size // group_bytes)
-    inner = [i / (wanted + 1) for i in range(1, wanted + 1)]
-    least, bounds = docs.agg(
-        F.min("doc_id"), F.percentile_approx("doc_id", inner, 100 * (wanted + 1)) if inner else F.array().cast("array<bigint>")
-    ).first()
-    bounds = np.array(sorted({b for b in bounds or [] if b != least}), dtype=np.int64)  # one per range
+    least = docs.agg(F.min("doc_id")).first()[0]
+    # Bounds come from quantiles inside ranges of ids, so no single sketch has to hold them all.
+    steps = math.ceil(math.sqrt(size / group_bytes)) or 1
+    ranges = docs.select("doc_id").repartitionByRange(steps, "doc_id").withColumn("range", F.spark_partition_id())
+    inside = F.percentile_approx("doc_id", [i / steps for i in range(steps)], 100 * steps)
+    found = ranges.groupBy("range").agg(inside.alias("ids")).select(F.explode("ids").alias("id")).toArrow()["id"]
+    bounds = np.array(sorted({b for b in found.to_pylist() if b != least}), dtype=np.int64)  # one per group
     has_null = docs.where("doc_id is null").limit(1).count() > 0
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,11 +9,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from marquee.llm import bpe, fingerprints, language_model, mixing, quality, simhash, token_counts, token_files, toxicity
+from marquee.llm import bpe, fingerprints, language_model, mixing, ordered, quality, simhash, token_counts, token_files, toxicity
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
@@ -162,6 +163,20 @@ def test_fingerprints_follow_edits(docs, texts):
         assert same.setdefault(text, got[here].fingerprint) == got[here].fingerprint
 
 
+def test_every_document_meets_the_next_one(spark):
+    """Made-up ids in many groups, with gaps, repeats and a missing id."""
+    ids = [None, *range(5, 400, 3), 8, 8, 10**12]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(4)
+
+    def compute(ids, texts, following):
+        return pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "after": pa.array(following, pa.string())})
+
+    got = ordered.with_next_document(docs, compute, "id long, after string", group_bytes=50).collect()
+    order = sorted(ids, key=lambda i: -1 if i is None else i)
+    expected = [(i, f"text {j}") for i, j in zip(order, order[1:] + order[:1])]
+    assert collections.Counter(map(tuple, got)) == collections.Counter(expected)
+
+
 def test_chunks_resist_shifts():
     text = " ".join(str(random.Random(i).random()) for i in range(400)).encode()
     keys = fingerprints.chunk_sets([text])
