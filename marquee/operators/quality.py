@@ -26,11 +26,10 @@ def unpivot_counts(one_row: DataFrame) -> DataFrame:
     )
 
 
-def repeated_rows(df: DataFrame, columns: list[str] | None = None, name: str = "repeated_row") -> DataFrame:
-    """Rows minus distinct rows over ``columns`` (NULLs equal), as one check row."""
-    columns = columns or df.columns
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return unpivot_counts(groups.agg((F.sum("_copies") - F.count(F.lit(1))).alias(name)).na.fill(0))
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Rows minus distinct rows (NULLs equal), as the check ``repeated_row``."""
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return unpivot_counts(groups.agg((F.sum("_copies") - F.count(F.lit(1))).alias("repeated_row")).na.fill(0))
 
 
 def conflicting_keys(df: DataFrame, key: str, name: str) -> DataFrame:

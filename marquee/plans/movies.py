@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions.access_log import parse_access_log, utc_day
 from marquee.functions.genres import genre_count, genre_mask, shared_genres
 from marquee.operators.pairs import anchor_pair_sums, pair_cosine, pair_sums
-from marquee.operators.quality import anti_join_count, count_checks, repeated_rows
+from marquee.operators.quality import anti_join_count, count_checks, unpivot_counts
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.operators.sketches import approx_distinct
 from marquee.functions.numeric import cosine
@@ -169,11 +169,16 @@ def ratings_quality_report(ratings: DataFrame, movies: DataFrame, members: DataF
             "rating_out_of_range": F.col("rating").isNotNull() & ~F.col("rating").between(1, 5),
         },
     )
+    # Grouping whole rows and then their pairs counts both kinds of repeats in one pass.
+    rows = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = rows.groupBy("user_id", "movie_id").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
+    repeats = pairs.agg(
+        F.sum(F.col("_n") - F.col("_rows")).alias("repeated_row"), F.sum(F.col("_n") - 1).alias("repeated_pair")
+    ).na.fill(0)
     return (
         counts.unionByName(anti_join_count(ratings, "movie_id", movies, "unknown_movie"))
         .unionByName(anti_join_count(ratings, "user_id", members, "unknown_member"))
-        .unionByName(repeated_rows(ratings))
-        .unionByName(repeated_rows(ratings, ["user_id", "movie_id"], "repeated_pair"))
+        .unionByName(unpivot_counts(repeats))
     )
 
 

@@ -103,8 +103,14 @@ def late_line_report(log: DataFrame) -> DataFrame:
 
 
 def duplicate_log_lines(log: DataFrame) -> DataFrame:
-    """Exact line values seen more than once, with copies and distinct files."""
-    per_file = log.groupBy("value", "file_name").agg(F.count(F.lit(1)).alias("_n"))
+    """Exact line values seen more than once, with copies and distinct files.
+
+    Almost all lines are unique.  Counting hashes first leaves only the others, and a few
+    that share a hash, to be grouped as whole lines.
+    """
+    hashed = log.select("value", "file_name", F.xxhash64("value").alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    per_file = hashed.join(repeated, "_hash", "left_semi").groupBy("value", "file_name").agg(F.count(F.lit(1)).alias("_n"))
     per_value = per_file.groupBy("value").agg(
         F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("files")
     )
