@@ -243,14 +243,14 @@ def run_heavy_hitter_endpoints_approx(spark, folder):
 # The parsed log, written with DuckDB's regular expressions; the UTC instant is the
 # local time minus the signed offset, so the result does not depend on a time zone.
 PARSED_LOG_SQL = r"""
-SELECT file_name, host, ts AS timestamp, method, endpoint, protocol, status, content_size,
+SELECT file_name, value, host, ts AS timestamp, method, endpoint, protocol, status, content_size,
        CASE WHEN ts <> '' THEN
          CAST(try_strptime(substr(ts, 1, 20), '%d/%b/%Y:%H:%M:%S') AS TIMESTAMP)
          - to_minutes(CAST(CASE WHEN substr(ts, 22, 1) = '-' THEN -1 ELSE 1 END
                            * (TRY_CAST(substr(ts, 23, 2) AS INTEGER) * 60 + TRY_CAST(substr(ts, 25, 2) AS INTEGER)) AS BIGINT))
        END AS event_time
 FROM (
-  SELECT file_name,
+  SELECT file_name, value,
          regexp_extract(value, '^(\S+)\s', 1) AS host,
          regexp_extract(value, '\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]', 1) AS ts,
          regexp_extract(value, '"(\S+)\s(\S+)\s*(\S*)"', 1) AS method,
@@ -261,7 +261,7 @@ FROM (
   FROM access_log) r
 """
 
-PARSE_ACCESS_LOG_SQL = f"SELECT * FROM ({PARSED_LOG_SQL}) p"
+PARSE_ACCESS_LOG_SQL = f"SELECT * EXCLUDE (value) FROM ({PARSED_LOG_SQL}) p"
 
 ACCESS_LOG_PARSE_QUALITY_SQL = f"""
 WITH p AS ({PARSED_LOG_SQL})

@@ -27,6 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions.access_log import PARSED_COLUMNS, parse_access_log
 from marquee.operators.ranking import with_position
@@ -54,18 +55,25 @@ def arrival_stamped(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "value", F.current_timestamp().alias("arrival_time"))
 
 
-def _run(writer, name: str, checkpoint: str, every: str | None = None) -> None:
-    """Run until the input runs out, or with ``every`` (an interval) until it is stopped."""
+def _start(writer: DataStreamWriter, name: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that ends with its input or, with ``every`` (an interval), when it is stopped."""
     timing = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(**timing).start()
+    return writer.queryName(name).option("checkpointLocation", checkpoint).trigger(**timing).start()
+
+
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def append_to_table(rows: DataFrame, output: str, checkpoint: str, name: str, every: str | None = None) -> None:
+def _appends(rows: DataFrame, output: str) -> DataStreamWriter:
+    return rows.writeStream.format("parquet").option("path", output).outputMode("append")
+
+
+def append_to_table(rows: DataFrame, output: str, checkpoint: str, name: str) -> None:
     """Append a stream's rows to a Parquet table, each exactly once."""
-    _run(rows.writeStream.format("parquet").option("path", output).outputMode("append"), name, checkpoint, every)
+    _finish(_start(_appends(rows, output), name, checkpoint))
 
 
 def _versions(spark: SparkSession, output: str) -> list[int]:
@@ -107,16 +115,18 @@ def _new_version(output: str, ranking: list[Column] | None) -> Callable[[DataFra
     return write
 
 
+def _versions_of(aggregate: DataFrame, output: str, ranking: list[Column] | None = None) -> DataStreamWriter:
+    return aggregate.writeStream.outputMode("complete").foreachBatch(_new_version(output, ranking))
+
+
 def complete_to_table(
-    aggregate: DataFrame, output: str, checkpoint: str, name: str, ranking: list[Column] | None = None,
-    every: str | None = None,
+    aggregate: DataFrame, output: str, checkpoint: str, name: str, ranking: list[Column] | None = None
 ) -> None:
     """Run a complete-mode aggregate; each batch's full result is a new version in ``output``.
 
     With ``ranking`` every batch's result gets a 1-based ``position`` in that order.
     """
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(_new_version(output, ranking))
-    _run(writer, name, checkpoint, every)
+    _finish(_start(_versions_of(aggregate, output, ranking), name, checkpoint))
 
 
 def _append_updates(output: str) -> Callable[[DataFrame, int], None]:
@@ -126,10 +136,9 @@ def _append_updates(output: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def update_to_table(aggregate: DataFrame, output: str, checkpoint: str, name: str) -> None:
-    """Run an update-mode aggregate, appending each batch's changed rows."""
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(_append_updates(output))
-    _run(writer, name, checkpoint)
+def update_to_table(changes: DataFrame, output: str, checkpoint: str, name: str, mode: str = "update") -> None:
+    """Run a stream of changed rows, appending those of each batch."""
+    _finish(_start(changes.writeStream.outputMode(mode).foreachBatch(_append_updates(output)), name, checkpoint))
 
 
 def latest_values(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -161,7 +170,8 @@ def ranking_order() -> list[Column]:
 # ---- jobs: a stream over a table or landing folder ----------------------------------
 
 
-def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
+def stream_paths(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """The given table and checkpoint folders, or fresh ones."""
     base = scratch_path(spark, "streams", name)
     return output or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
@@ -171,35 +181,48 @@ def stream_parsed_table(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parse new lines into a typed table; rerun on the same checkpoint to continue."""
-    output, checkpoint = _paths(spark, "access_log_parsed", output, checkpoint)
+    output, checkpoint = stream_paths(spark, "access_log_parsed", output, checkpoint)
     rows = parsed_lines(log_lines(spark, source, max_files_per_trigger))
     append_to_table(rows, output, checkpoint, "access_log_parsed")
     return spark.read.parquet(output)
 
 
+def _endpoint_hits(spark: SparkSession, source: str, size: str, slide: str, arrival_time: bool) -> DataFrame:
+    timed = parsed_lines(log_lines(spark, source))
+    if arrival_time:
+        timed = timed.withColumn("event_time", F.current_timestamp())
+    return windowed_counts(timed, "event_time", ["endpoint"], size, slide)
+
+
 def stream_endpoint_ranking(
     spark: SparkSession, source: str, size: str, slide: str, name: str,
-    arrival_time: bool = False, output: str | None = None, checkpoint: str | None = None, every: str | None = None,
+    arrival_time: bool = False, output: str | None = None, checkpoint: str | None = None,
 ) -> DataFrame:
-    """Live ranking of (window, endpoint) hits, re-emitted after every batch."""
-    output, checkpoint = _paths(spark, name, output, checkpoint)
-    lines = log_lines(spark, source)
-    if arrival_time:
-        timed = parsed_lines(lines).withColumn("event_time", F.current_timestamp())
-    else:
-        timed = parsed_lines(lines)
-    counts = windowed_counts(timed, "event_time", ["endpoint"], size, slide)
-    complete_to_table(counts, output, checkpoint, name, ranking=ranking_order(), every=every)
+    """Ranking of (window, endpoint) hits, re-emitted after every batch until the input ends."""
+    output, checkpoint = stream_paths(spark, name, output, checkpoint)
+    complete_to_table(_endpoint_hits(spark, source, size, slide, arrival_time), output, checkpoint, name, ranking_order())
     return current_table(spark, output)
 
 
+def watch_endpoint_ranking(
+    spark: SparkSession, source: str, output: str, checkpoint: str, size: str = "30 seconds", slide: str = "10 seconds",
+    arrival_time: bool = True, every: str = "10 seconds",
+) -> StreamingQuery:
+    """Keep the ranking in ``output`` up to date until the returned query is stopped.
+
+    ``current_table`` reads the latest complete ranking while the query runs.
+    """
+    hits = _endpoint_hits(spark, source, size, slide, arrival_time)
+    return _start(_versions_of(hits, output, ranking_order()), "endpoint_ranking", checkpoint, every)
+
+
 def stream_window_counts(
     spark: SparkSession, source: str, keys: list[str], size: str, slide: str, name: str,
     count_name: str = "hits", output: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Window counts per ``keys`` with state in the checkpoint; rerun to continue."""
-    output, checkpoint = _paths(spark, name, output, checkpoint)
+    output, checkpoint = stream_paths(spark, name, output, checkpoint)
     parsed = parsed_lines(log_lines(spark, source, max_files_per_trigger))
     counts = windowed_counts(parsed, "event_time", keys, size, slide, count_name)
     complete_to_table(counts, output, checkpoint, name)
@@ -216,7 +239,7 @@ def stream_watermarked_counts(
     Files hold lines up to six hours older than the hour they stand for, and arrive an hour
     after it began; the default lateness keeps them all.
     """
-    output, checkpoint = _paths(spark, "endpoint_counts_watermarked", output, checkpoint)
+    output, checkpoint = stream_paths(spark, "endpoint_counts_watermarked", output, checkpoint)
     parsed = parsed_lines(log_lines(spark, source, max_files_per_trigger))
     counts = watermarked_window_counts(parsed, ["endpoint"], size, slide, allowed_lateness)
     update_to_table(counts, output, checkpoint, "endpoint_counts_watermarked")
@@ -227,7 +250,7 @@ def stream_arrival_stamps(
     spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    output, checkpoint = _paths(spark, "stream_arrival_stamp", output, checkpoint)
+    output, checkpoint = stream_paths(spark, "stream_arrival_stamp", output, checkpoint)
     stamped = arrival_stamped(log_lines(spark, source, max_files_per_trigger))
     append_to_table(stamped, output, checkpoint, "stream_arrival_stamp")
     return spark.read.parquet(output)
@@ -247,17 +270,16 @@ def text_log_lines(spark: SparkSession, folder: str, suffix: str = ".log") -> Da
     return lines.select(F.when(F.contains(inside, F.lit(suffix)), name).otherwise(inside).alias("file_name"), "value")
 
 
-def follow_text_logs(
-    spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Parse new text log lines into a table.
+def watch_text_logs(
+    spark: SparkSession, folder: str, output: str, checkpoint: str, every: str = "10 seconds"
+) -> StreamingQuery:
+    """Parse new text log lines into the table ``output`` until the returned query is stopped.
 
-    With ``every`` the job keeps watching the folder until it is stopped; a later run on the
-    same checkpoint goes on from there.
+    Files that appear while it runs are read at the next interval, and an idle folder doesn't
+    end it.  Started again on the same checkpoint, it goes on from there.
     """
-    output, checkpoint = _paths(spark, "follow_text_logs", output, checkpoint)
-    append_to_table(parsed_lines(text_log_lines(spark, folder)), output, checkpoint, "follow_text_logs", every)
-    return spark.read.parquet(output)
+    rows = parsed_lines(text_log_lines(spark, folder))
+    return _start(_appends(rows, output), "text_logs", checkpoint, every)
 
 
 # ---- jobs over a folder of tables ---------------------------------------------------

@@ -89,12 +89,46 @@ def test_ranked_stream_keeps_two_versions_and_no_sorted_rows(spark, scratch):
     assert log_stream.current_table(spark, out).first().hits == 4
 
 
-def test_text_logs_are_followed_across_runs(spark, scratch):
-    folder = os.path.join(scratch, "logs")
+def test_text_logs_are_followed_until_stopped(spark, scratch):
+    folder, out, state = (os.path.join(scratch, p) for p in ("logs", "out", "state"))
     os.makedirs(os.path.join(folder, "web-01"))
-    run = dict(output=os.path.join(scratch, "out"), checkpoint=os.path.join(scratch, "state"))
-    for i in range(2):
+
+    def add(i):
         with open(os.path.join(folder, "web-01", f"a{i}.log"), "w") as file:
             file.write(_line(f"05/Jan/2026:12:0{i}:05") + "\n\n")
-        rows = log_stream.follow_text_logs(spark, folder, **run).collect()
-    assert sorted((r.file_name, r.endpoint) for r in rows) == [("web-01/a0.log", ""), ("web-01/a0.log", "/x"), ("web-01/a1.log", ""), ("web-01/a1.log", "/x")]
+
+    add(0)
+    running = log_stream.watch_text_logs(spark, folder, out, state, every="200 milliseconds")
+    running.processAllAvailable()
+    add(1)  # lands while the job runs
+    running.processAllAvailable()
+    assert spark.read.parquet(out).count() == 4
+    time.sleep(1)
+    assert running.isActive  # an idle folder doesn't end it
+    running.stop()
+    add(2)
+    again = log_stream.watch_text_logs(spark, folder, out, state, every="200 milliseconds")
+    again.processAllAvailable()
+    again.stop()
+    rows = spark.read.parquet(out).collect()
+    assert sorted((r.file_name, r.endpoint) for r in rows) == [(f"web-01/a{i}.log", e) for i in range(3) for e in ("", "/x")]
+
+
+def test_ranking_is_emitted_again_until_stopped(spark, scratch):
+    landing, out, state = (os.path.join(scratch, p) for p in ("landing", "out", "state"))
+
+    def add(minute):
+        line = _line(f"05/Jan/2026:12:{minute}:05")
+        spark.createDataFrame([("f", line)], "file_name string, value string").coalesce(1).write.mode("append").parquet(landing)
+
+    add(10)
+    running = log_stream.watch_endpoint_ranking(
+        spark, landing, out, state, size="1 hour", slide="1 hour", arrival_time=False, every="200 milliseconds"
+    )
+    running.processAllAvailable()
+    assert log_stream.current_table(spark, out).first().hits == 1
+    add(20)
+    running.processAllAvailable()
+    assert running.isActive and log_stream.current_table(spark, out).first().hits == 2
+    running.stop()
+    assert not running.isActive
