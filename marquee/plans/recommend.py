@@ -13,11 +13,14 @@ later ratings.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import with_position
+from marquee.operators.ranking import top_k_per_group, with_position
+from marquee.plans.movies import RATING_ABOVE, SUPPORT_ABOVE, recommend_from_similar_movies, similar_movies_all_anchors
 from marquee.session import ensure_checkpointing, scratch_path
 from marquee.sources.tables import read_table
 
@@ -104,21 +107,30 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items).withColumnRenamed("features", "factors")
 
 
+def _time_at_place(rated: DataFrame, place: int) -> int | None:
+    """``rated_at`` of the row at ``place`` in ascending order, from counts per day and then per second."""
+
+    def first_reaching(rows: DataFrame, key: Column, place: int) -> tuple[int, int] | None:
+        # At most one row per day, or per second of one day.
+        counts = rows.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        reached = F.sum("n").over(Window.orderBy("key"))
+        found = counts.withColumn("reached", reached).where(F.col("reached") >= place).orderBy("key").first()
+        return found and (found["key"], place - (found["reached"] - found["n"]))
+
+    day = F.floor(F.col("rated_at") / 86400)
+    found = first_reaching(rated, day, place)
+    return found and first_reaching(rated.where(day == found[0]), F.col("rated_at"), found[1])[0]
+
+
 def split_by_time(ratings: DataFrame, train_percent: int = 80) -> tuple[DataFrame, DataFrame]:
-    """Earlier ratings for training, and later ones of members and movies known by then.
+    """Earlier and later ratings.
 
     The cut is the time of the row at ``train_percent`` of all timed ratings; rows of that
-    very time belong to the training side.
+    very time are earlier ones.
     """
     rated = ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
-    place = -(-rated.count() * train_percent // 100)
-    at = with_position(rated.select("rated_at"), [F.col("rated_at")]).where(F.col("position") == place).first()
-    cutoff = F.lit(at["rated_at"] if at else None).cast("bigint")
-    train = rated.where(F.col("rated_at") <= cutoff)
-    later = rated.where(F.col("rated_at") > cutoff)
-    for key in ("user_id", "movie_id"):
-        later = later.join(train.select(key).distinct(), key, "left_semi")
-    return train, later
+    cutoff = F.lit(_time_at_place(rated, -(-rated.count() * train_percent // 100))).cast("bigint")
+    return rated.where(F.col("rated_at") <= cutoff), rated.where(F.col("rated_at") > cutoff)
 
 
 def tune_recommender(
@@ -135,6 +147,9 @@ def tune_recommender(
     spark = ratings.sparkSession
     ensure_checkpointing(spark)
     train, later = split_by_time(ratings)
+    train = train.select("user_id", "movie_id", "rating").checkpoint()  # read by every fit
+    for key in ("user_id", "movie_id"):  # only members and movies known by then can be predicted
+        later = later.join(train.select(key).distinct(), key, "left_semi")
     later = later.select(F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("item"), "rating").checkpoint()
     train_rows, train_mean = train.agg(F.count(F.lit(1)), F.avg("rating")).first()
 
@@ -156,6 +171,82 @@ def tune_recommender(
     )
 
 
+def _unseen_by_factors(train: DataFrame, members: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """(user_id, movie_id): the ``k`` best predicted movies that a member has no training row for.
+
+    The model's best movies include those seen, so a member's list must be longer by their
+    number.  Members are asked for in classes of list length, each twice as long as the last.
+    """
+    asked = members.join(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id")
+    asked = asked.withColumn("length", F.pow(F.lit(2), F.ceil(F.log2(F.col("n") + k))).cast("int")).checkpoint()
+    lengths = [r["length"] for r in asked.select("length").distinct().collect()]  # powers of two, so few
+    if not lengths:
+        return seen.limit(0)
+    model, lists = fit_als(train), []
+    for length in lengths:
+        users = asked.where(F.col("length") == length).select(F.col("user_id").cast("int").alias("user"))
+        best = model.recommendForUserSubset(users, length).select("user", F.explode("recommendations").alias("r"))
+        lists.append(best.select(F.col("user").cast("bigint").alias("user_id"), F.col("r.item").cast("bigint").alias("movie_id"), "r.rating"))
+    unseen = reduce(DataFrame.union, lists).join(seen, ["user_id", "movie_id"], "left_anti")
+    return top_k_per_group(unseen, ["user_id"], [F.col("rating").desc(), F.col("movie_id")], k).select("user_id", "movie_id")
+
+
+def _popular_outcome(train: DataFrame, seen: DataFrame, goals: DataFrame, k: int) -> DataFrame:
+    """(user_id, served, hit) if all are offered the most liked movies that they haven't seen.
+
+    A goal is offered if fewer than ``k`` unseen movies are more popular.  That follows from
+    its place and the number of seen movies before it, so no member meets the whole list.
+    """
+    fans = train.where(F.col("rating") > RATING_ABOVE).groupBy("movie_id").agg(F.countDistinct("user_id").alias("fans"))
+    places = with_position(fans, [F.col("fans").desc(), F.col("movie_id")]).select("movie_id", "position").checkpoint()
+    listed = places.count()
+    both = goals.withColumn("goal", F.lit(1)).union(seen.withColumn("goal", F.lit(0))).join(places, "movie_id")
+    seen_before = F.sum(1 - F.col("goal")).over(Window.partitionBy("user_id").orderBy("position"))
+    placed = both.withColumn("better", F.col("position") - 1 - seen_before)
+    found = placed.groupBy("user_id").agg(
+        F.sum(1 - F.col("goal")).alias("seen"), F.max((F.col("goal") == 1) & (F.col("better") < k)).alias("hit")
+    )
+    members = goals.select("user_id").distinct().join(found, "user_id", "left")
+    return members.select("user_id", (F.coalesce("seen", F.lit(0)) < listed).alias("served"), F.coalesce("hit", F.lit(False)).alias("hit"))
+
+
+def compare_recommenders(ratings: DataFrame, movies: DataFrame, support_above: int = SUPPORT_ABOVE, k: int = TOP_K) -> DataFrame:
+    """How often each way of recommending offers a movie that the member later likes.
+
+    All ways learn from the earlier ratings and offer up to ``k`` movies that a member hasn't
+    rated by then: the most liked ones, those similar to the ones they liked, or those that
+    the factor model predicts best.  Tested are members who later like a movie new to them.
+    """
+    ensure_checkpointing(ratings.sparkSession)
+    train, later = split_by_time(ratings)
+    train = train.checkpoint()
+    seen = train.select("user_id", "movie_id").distinct().checkpoint()
+    goals = later.where(F.col("rating") > RATING_ABOVE).select("user_id", "movie_id").distinct()
+    goals = goals.join(seen.select("user_id").distinct(), "user_id", "left_semi").join(seen, ["user_id", "movie_id"], "left_anti").checkpoint()
+    members = goals.select("user_id").distinct()
+
+    def outcome(offers: DataFrame) -> DataFrame:
+        wanted = goals.withColumn("hit", F.lit(True))
+        met = offers.select("user_id", "movie_id").join(wanted, ["user_id", "movie_id"], "left")
+        found = met.groupBy("user_id").agg(F.lit(True).alias("served"), F.coalesce(F.max("hit"), F.lit(False)).alias("hit"))
+        return members.join(found, "user_id", "left").na.fill(False, ["served", "hit"])
+
+    neighbours = similar_movies_all_anchors(train, movies, support_above=support_above)
+    similar = recommend_from_similar_movies(train.join(members, "user_id", "left_semi"), movies, neighbours, k=k)
+    outcomes = {
+        "popular": _popular_outcome(train, seen, goals, k),
+        "similar": outcome(similar),
+        "factors": outcome(_unseen_by_factors(train, members, seen, k)),
+    }
+    rows = [
+        found.agg(
+            F.lit(method).alias("method"), F.count(F.lit(1)).alias("tested"), F.count_if("served").alias("served"), F.count_if("hit").alias("hits")
+        )
+        for method, found in outcomes.items()
+    ]
+    return reduce(DataFrame.union, rows).withColumn("hit_rate", F.try_divide(F.col("hits").cast("double"), F.col("tested")))
+
+
 # ---- jobs ----------------------------------------------------------------------------
 
 
@@ -184,3 +275,8 @@ def run_recommend_all_raters(spark: SparkSession, folder: str, output: str | Non
 def run_tune_recommender(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Tune on the site's ratings and save the chosen model to ``output``."""
     return tune_recommender(read_table(spark, folder, "ratings"), output or scratch_path(spark, "models", "recommender"))
+
+
+def run_compare_recommenders(spark: SparkSession, folder: str, support_above: int = SUPPORT_ABOVE) -> DataFrame:
+    """Compare on the site's ratings; small sites need a lower ``support_above``."""
+    return compare_recommenders(read_table(spark, folder, "ratings"), read_table(spark, folder, "movies"), support_above)

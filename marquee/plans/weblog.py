@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.access_log import PARSED_COLUMNS, file_hour, parse_access_log, utc_day, utc_hour
+from marquee.operators.overlaps import daily_peaks
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.operators.sketches import approx_quantiles, heavy_hitters, sketch_distinct
 from marquee.operators.windows import windowed_counts
@@ -130,13 +131,14 @@ def daily_unique_hosts(log: DataFrame) -> DataFrame:
 def visitor_sessions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Visits of each host: runs of lines less than ``gap`` apart.
 
-    Lines of one host and instant are combined first, which spreads a busy host.
+    Lines of one host and instant are combined first, which spreads a busy host.  Spark also
+    joins sessions that just touch, so theirs are a microsecond shorter than the gap.
     """
     timed = parsed(log).where(F.col("event_time").isNotNull())
     instants = timed.groupBy("host", "event_time").agg(
         F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("size"), F.min("endpoint").alias("endpoint")
     )
-    visits = instants.groupBy("host", F.session_window("event_time", gap).alias("visit")).agg(
+    visits = instants.groupBy("host", F.session_window("event_time", f"{gap} -1 microseconds").alias("visit")).agg(
         F.min("event_time").alias("visit_start"),
         F.max("event_time").alias("visit_end"),
         F.sum("n").alias("hits"),
@@ -147,6 +149,11 @@ def visitor_sessions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
     return visits.drop("visit")
 
 
+def peak_open_visits(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Per UTC day: visits open at some time, and the most open at one instant with its time."""
+    return daily_peaks(visitor_sessions(log, gap), "visit_start", "visit_end", count_name="visits")
+
+
 def distinct_hosts_per_endpoint(log: DataFrame) -> DataFrame:
     return sketch_distinct(
         parsed(log), "endpoint", "host", estimate_name="hosts_estimate", rows_name="lines"
@@ -182,6 +189,10 @@ def run_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return visitor_sessions(_log(spark, folder))
 
 
+def run_peak_open_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return peak_open_visits(_log(spark, folder))
+
+
 def run_access_log_parse_quality(spark, folder):
     return parse_quality(_log(spark, folder))
 
@@ -341,6 +352,34 @@ SELECT value, CAST(COUNT(*) AS BIGINT) AS copies, CAST(COUNT(DISTINCT file_name)
 FROM access_log GROUP BY value HAVING COUNT(*) > 1
 """
 
+VISITOR_SESSIONS_SQL = f"""
+WITH t AS (SELECT host, event_time, endpoint, content_size FROM ({PARSED_LOG_SQL}) p WHERE event_time IS NOT NULL),
+g AS (SELECT *, lag(event_time) OVER (PARTITION BY host ORDER BY event_time) AS before FROM t),
+v AS (SELECT *, COUNT(*) FILTER (WHERE before IS NULL OR event_time - before >= INTERVAL 30 MINUTE)
+                OVER (PARTITION BY host ORDER BY event_time) AS visit FROM g),
+b AS (SELECT host, visit, MIN(event_time) AS visit_start, MAX(event_time) AS visit_end, CAST(COUNT(*) AS BIGINT) AS hits,
+             CAST(SUM(content_size) AS BIGINT) AS bytes FROM v GROUP BY host, visit)
+SELECT b.host, visit_start, visit_end, hits, bytes,
+       MIN(endpoint) FILTER (WHERE event_time = visit_start) AS landing_endpoint,
+       MIN(endpoint) FILTER (WHERE event_time = visit_end) AS leaving_endpoint
+FROM b JOIN v ON b.host = v.host AND b.visit = v.visit GROUP BY ALL
+"""
+
+# Counts the open visits anew at each start and each midnight.
+PEAK_OPEN_VISITS_SQL = f"""
+WITH v AS MATERIALIZED ({VISITOR_SESSIONS_SQL}),
+d AS (SELECT CAST(unnest(generate_series(date_trunc('day', MIN(visit_start)), MAX(visit_end), INTERVAL 1 DAY)) AS TIMESTAMP) AS day FROM v),
+i AS (SELECT day AS moment FROM d UNION SELECT visit_start FROM v),
+s AS (SELECT moment, COUNT(*) AS n FROM i JOIN v ON visit_start <= moment GROUP BY moment),
+e AS (SELECT moment, COUNT(*) AS n FROM i JOIN v ON visit_end < moment GROUP BY moment),
+o AS (SELECT moment, COALESCE(s.n, 0) - COALESCE(e.n, 0) AS open FROM i LEFT JOIN s USING (moment) LEFT JOIN e USING (moment)),
+p AS (SELECT day, MAX(open) AS peak, arg_min(moment, (-open, moment)) AS peak_at FROM d JOIN o ON date_trunc('day', moment) = day GROUP BY day)
+SELECT CAST(day AS DATE) AS day,
+       CAST((SELECT COUNT(*) FROM v WHERE visit_start < day + INTERVAL 1 DAY AND visit_end >= day) AS BIGINT) AS visits,
+       CAST(peak AS BIGINT) AS peak, peak_at
+FROM p WHERE peak > 0
+"""
+
 DAILY_UNIQUE_HOSTS_SQL = f"""
 SELECT CAST(event_time AS DATE) AS day, endpoint, CAST(COUNT(DISTINCT host) AS BIGINT) AS hosts,
        CAST(COUNT(*) AS BIGINT) AS lines

@@ -71,6 +71,28 @@ HOUSE_SALES = T.StructType(
     ]
 )
 
+ORDERS = T.StructType(
+    [
+        T.StructField("o_orderkey", T.LongType()),
+        T.StructField("o_custkey", T.LongType()),
+        T.StructField("o_orderstatus", T.StringType()),
+        T.StructField("o_totalprice", T.DoubleType()),
+        T.StructField("o_orderdate", T.TimestampNTZType()),
+        T.StructField("o_orderpriority", T.StringType()),
+    ]
+)
+
+EVENTS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "access_log": ACCESS_LOG,
     "ratings": RATINGS,
@@ -79,6 +101,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "purchases": PURCHASES,
     "purchase_lines": PURCHASE_LINES,
     "house_sales": HOUSE_SALES,
+    "orders": ORDERS,
+    "events": EVENTS,
 }
 
 

@@ -18,6 +18,8 @@ TABLES = [
     "purchases",
     "purchase_lines",
     "house_sales",
+    "orders",
+    "events",
 ]
 
 

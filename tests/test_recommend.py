@@ -64,3 +64,40 @@ def test_tuning_without_ratings(spark, scratch):
     none = spark.createDataFrame([], "user_id long, movie_id long, rating int, rated_at long")
     found = recommend.tune_recommender(none, f"{scratch}/model").collect()
     assert [(r.factors, r.regularisation) for r in found if r.chosen] == [(5, 0.1)] and found[0].rmse is None
+
+
+def most_common(votes, known, k=10):
+    return [m for m in votes if m not in known][:k]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_comparison_of_recommenders(spark, data_root, scale):
+    """Popular and similar offers are built member by member; the factor model's only keep the laws."""
+    folder = f"{data_root}/{scale}"
+    got = {r.method: tuple(r)[1:] for r in recommend.run_compare_recommenders(spark, folder, support_above=3).collect()}
+    timed = spark.read.parquet(f"{folder}/ratings.parquet").dropna(subset=["rating", "rated_at"])
+    rows = timed.toPandas()
+    cutoff = int(np.sort(rows["rated_at"])[int(np.ceil(0.8 * len(rows))) - 1])
+    train, later = rows[rows["rated_at"] <= cutoff], rows[(rows["rated_at"] > cutoff) & (rows["rating"] > 3)]
+    seen = train.groupby("user_id")["movie_id"].agg(set).to_dict()
+    goals = {u: set(g) - seen[u] for u, g in later.groupby("user_id")["movie_id"] if u in seen and set(g) - seen[u]}
+    fans = train[train["rating"] > 3].groupby("movie_id")["user_id"].nunique()
+    ranking = sorted(fans.index, key=lambda m: (-fans[m], m))
+    catalogue, earlier = spark.read.parquet(f"{folder}/movies.parquet"), timed.where(F.col("rated_at") <= cutoff)
+    neighbours = movies.similar_movies_all_anchors(earlier, catalogue, support_above=3)
+    similar = {}
+    for r in movies.recommend_from_similar_movies(earlier, catalogue, neighbours).collect():
+        similar.setdefault(r.user_id, set()).add(r.movie_id)
+    offers = {"popular": {u: set(most_common(ranking, seen[u])) for u in goals}, "similar": similar}
+    for method, offered in offers.items():
+        served = [u for u in goals if offered.get(u)]
+        hits = sum(bool(offered[u] & goals[u]) for u in served)
+        assert got[method] == (len(goals), len(served), hits, hits / len(goals))
+    tested, served, hits, rate = got["factors"]
+    assert tested == len(goals) and 0 < hits <= served <= tested and rate == hits / tested
+
+
+def test_comparison_without_ratings(spark, medium_folder):
+    none = spark.createDataFrame([], "user_id long, movie_id long, rating int, rated_at long")
+    got = recommend.compare_recommenders(none, spark.read.parquet(f"{medium_folder}/movies.parquet")).collect()
+    assert {tuple(r) for r in got} == {(m, 0, 0, 0, None) for m in ("popular", "similar", "factors")}

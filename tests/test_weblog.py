@@ -20,6 +20,8 @@ CASES = [
     (weblog.run_late_line_report, weblog.LATE_LINE_REPORT_SQL),
     (weblog.run_duplicate_log_lines, weblog.DUPLICATE_LOG_LINES_SQL),
     (weblog.run_daily_unique_hosts, weblog.DAILY_UNIQUE_HOSTS_SQL),
+    (weblog.run_visitor_sessions, weblog.VISITOR_SESSIONS_SQL),
+    (weblog.run_peak_open_visits, weblog.PEAK_OPEN_VISITS_SQL),
 ]
 
 
