@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import read_corpus
+from marquee.llm.tables import free_name, read_corpus
 from marquee.operators.ranking import with_position
 from marquee.session import ensure_checkpointing
 
@@ -97,9 +97,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both id and text are all taken as often as the most taken of them.
     """
-    taken = mix_sources(docs).where("taken > 0").groupBy(F.col("key").alias("_key")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.withColumn("_own_key", random_key(SEED)).join(taken, F.col("_own_key") == F.col("_key"))
-    return repeated.withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    own, key, copies, epoch = (free_name(docs, name) for name in ("own_key", "mix_key", "mix_copies", "mix_epoch"))
+    taken = mix_sources(docs).where("taken > 0").groupBy(F.col("key").alias(key)).agg(F.max("copies").alias(copies))
+    repeated = docs.withColumn(own, random_key(SEED)).join(taken, F.col(own) == F.col(key))
+    return repeated.withColumn(epoch, F.explode(F.sequence(F.lit(1), copies))).drop(own, key, copies, epoch)
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from marquee.llm.blocks import Words, add_text_columns
 from marquee.llm.linear import sigmoid
-from marquee.llm.tables import fold, read_corpus
+from marquee.llm.tables import fold, free_name, read_corpus
 
 # One bit for each property of a single token.
 _TOKEN_TESTS = [
@@ -110,7 +110,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Q
         return QualityModel(np.zeros(FEATURES), 0.5)
 
     def first(ids: DataFrame) -> DataFrame:
-        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+        # Ids whose hash is above this share of all hashes are hardly ever among the first ones,
+        # so only about twice as many as are taken leave their partitions to be put in order.
+        share = min(1.0, 2 * max_rows / max(1, ids.count()))
+        place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+        near = ids.where(place <= F.lit(min(2**63 - 1, int(share * 2**63))))
+        return near.orderBy(place, "doc_id").limit(max_rows)
 
     trusted = first(marked.where("quality = 1").select("doc_id")).withColumn("trusted", F.lit(True))
     others = first(docs.where(fold() != 0).select("doc_id")).withColumn("trusted", F.lit(False))
@@ -154,8 +159,9 @@ def score_columns(
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Documents that score ``threshold`` or more, with their own columns."""
-    scored = score_columns(docs, fit_quality(docs, labels), name="_quality")
-    return scored.where(F.col("_quality") >= threshold).select(*docs.columns)
+    score = free_name(docs, "quality_score")
+    scored = score_columns(docs, fit_quality(docs, labels), name=score)
+    return scored.where(F.col(score) >= threshold).drop(score)
 
 
 def run_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:

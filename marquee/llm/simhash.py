@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from marquee.llm.blocks import add_text_columns
 from marquee.llm.components import connected_components
-from marquee.llm.tables import read_corpus
+from marquee.llm.tables import free_name, read_corpus
 from marquee.session import ensure_checkpointing, scratch_path
 
 SEED = 42
@@ -195,13 +195,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int
     are near another text.
     """
 
+    number, digest = free_name(docs, "id_key"), free_name(docs, "text_key")
+
     def keys(text_hash: Column) -> list[Column]:
-        return [F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"), text_hash.alias("_text")]
+        return [F.coalesce("doc_id", F.lit(-(1 << 63))).alias(number), text_hash.alias(digest)]
 
     groups = near_duplicate_groups(docs, shingle_words, distance)
     kept = groups.where("stays").select(*keys(F.col("text_hash"))).distinct()
-    found = docs.select("*", *keys(F.xxhash64("text"))).join(kept, ["_id", "_text"], "left_semi")
-    return found.dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    found = docs.select("*", *keys(F.xxhash64("text"))).join(kept, [number, digest], "left_semi")
+    return found.dropDuplicates([number, digest]).drop(number, digest)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,14 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so (case ignored)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def fold(doc_id: str | Column = "doc_id") -> Column:
     """Fold 0 to 4 of a document, from the CRC-32 of its id written as text."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

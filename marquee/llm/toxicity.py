@@ -15,26 +15,27 @@ turns both into a probability.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.llm.blocks import Words, add_text_columns, text_slices
 from marquee.llm.linear import fit_logistic, sigmoid
-from marquee.llm.tables import fold, labelled_sample, read_corpus
+from marquee.llm.tables import fold, free_name, labelled_sample, read_corpus
 
 DISCOUNT = 0.75
 PREFIX = 4
 _EXPRESSION = re.compile(r"[^\W_]+")
 _CALIBRATION_FOLD = 1
+CERTAIN = 30.0  # its logistic value is 1, and that of its negative 0, to 12 places
 
 
 def expressions(token: str) -> list[str]:
@@ -42,23 +43,24 @@ def expressions(token: str) -> list[str]:
     return _EXPRESSION.findall(token.lower())
 
 
+def hash_token(token: str) -> int:
+    """A stable 63-bit hash of a token."""
+    return xxhash.xxh64_intdigest(token) >> 1
+
+
 class Differences:
     """Numbers by text, kept as sorted hashes: a tenth of the memory of a dictionary."""
 
-    def __init__(self, table: dict[str, float]):
-        keys = self._hash(list(table))
+    def __init__(self, texts: pa.Array, values: np.ndarray):
+        keys = np.fromiter((hash_token(t.as_py()) for t in texts), np.int64, len(texts))
         order = np.argsort(keys)
-        self.keys, self.values = keys[order], np.fromiter(table.values(), np.float32, len(table))[order]
-
-    @staticmethod
-    def _hash(texts: list[str]) -> np.ndarray:
-        return np.fromiter(map(hash_token, texts), np.int64, len(texts))
+        self.keys, self.values = keys[order], values[order].astype(np.float32)
 
     def of(self, texts: list[str]) -> np.ndarray:
         """The number of each text, NaN where there is none."""
         if not len(self.keys):
             return np.full(len(texts), np.nan)
-        keys = self._hash(texts)
+        keys = np.fromiter(map(hash_token, texts), np.int64, len(texts))
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.values[at], np.nan)
 
@@ -78,46 +80,34 @@ class ClassModels:
         return found
 
 
-def compare_counts(counts: dict[str, tuple[int, int]]) -> tuple[dict[str, float], dict[str, float]]:
-    """Word and opening-letter differences from (ordinary, toxic) continuation counts.
+def smooth(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Probabilities per class from counts (rows: keys, columns: ordinary, toxic); each class sums to 1.
+
+    Counts are discounted, and the freed mass is dealt out by ``shared``, whose columns sum to
+    1.  Both classes give it the larger of their two weights; otherwise every rare key would
+    speak for the class with less text.
+    """
+    kept = np.maximum(counts - DISCOUNT, 0)
+    backoff = max(DISCOUNT * (column > 0).sum() / max(column.sum(), 1) for column in counts.T)
+    total = kept.sum(axis=0)
+    own = kept / np.maximum(total, 1e-300)
+    weight = np.where(total > 0, 1 - backoff, 0)  # a class without text has the shared counts only
+    return weight * own + (1 - weight) * shared
+
+
+def class_probabilities(counts: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per class, probabilities of words and of opening letters (``opening`` numbers each word's).
 
-    Both classes use the larger of their two backoff weights; otherwise every rare word
-    would speak for the class with less text.
+    Words back off to their opening letters in the same class, shared out among the words
+    with these letters by the counts of both classes.  Opening letters count by the number
+    of different words, and back off to the counts of both classes.
     """
-    openings: dict[str, list[int]] = {}
-    for word, pair in counts.items():
-        seen = openings.setdefault(word[:PREFIX], [0, 0])
-        for k in (0, 1):
-            seen[k] += pair[k] > 0
-
-    def smooth(table: dict, shared_of, back_of) -> dict[str, list[float]]:
-        total = [max(1, sum(v[k] for v in table.values())) for k in (0, 1)]
-        kinds = [sum(v[k] > 0 for v in table.values()) for k in (0, 1)]
-        backoff = max(DISCOUNT * kinds[k] / total[k] for k in (0, 1))
-        out = {}
-        for key, pair in table.items():
-            shared = shared_of(pair, total)
-            back = back_of(key)
-            out[key] = [
-                (1 - backoff) * max(pair[k] - DISCOUNT, 0) / total[k] + backoff * shared * back[k]
-                for k in (0, 1)
-            ]
-        return out
-
-    def pooled(pair, total) -> float:
-        return (pair[0] + pair[1]) / (total[0] + total[1])
-
-    by_opening = smooth(openings, pooled, lambda _: (1.0, 1.0))
-    opened = [max(1, sum(v[k] for v in openings.values())) for k in (0, 1)]
-
-    def from_opening(word: str) -> tuple[float, float]:
-        key = word[:PREFIX]
-        share = pooled(openings[key], opened)
-        return by_opening[key][0] / share, by_opening[key][1] / share
-
-    by_word = smooth(counts, pooled, from_opening)
-    by_word, by_opening = ({w: math.log(p[1] / p[0]) for w, p in table.items()} for table in (by_word, by_opening))
-    return by_word, by_opening
+    words_per_opening = np.column_stack([np.bincount(opening, c > 0) for c in counts.T])
+    pooled = words_per_opening.sum(axis=1, keepdims=True)
+    by_opening = smooth(words_per_opening, pooled / pooled.sum())
+    both = counts.sum(axis=1)
+    share = both / np.bincount(opening, both)[opening]
+    return smooth(counts, by_opening[opening] * share[:, None]), by_opening
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +138,6 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([("label", pa.int32()), ("word", pa.string()), ("before", pa.int64())]))
 
 
-def hash_token(token: str) -> int:
-    """A stable 63-bit hash of a token."""
-    import xxhash
-
-    return xxhash.xxh64_intdigest(token.encode()) >> 1
-
-
 def _measure(texts: pa.Array, models: ClassModels) -> np.ndarray:
     """Per document: difference per word over the text, and of its worst expression."""
     words = Words(texts)
@@ -180,9 +163,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows_per_class: int = 1
     """Count both models and fit the logistic curve.
 
     The fit uses at most ``max_rows_per_class`` labelled documents of each class, never
-    those of the held-out fold.  Words seen after a single token are left to the backoff
-    counts, which keeps the model to a few hundred thousand words.  If one class has no
-    rows, every score is the share of toxic rows among the labelled ones, or 0.
+    those of the held-out fold.  If only one class has text, every score is 1 (toxic) or 0;
+    without any, it is 0.  If the fold that the curve is fitted on lacks a class, a fixed
+    curve judges the worst expression.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows_per_class)
     counted = (
@@ -192,22 +175,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows_per_class: int = 1
         .distinct()
         .groupBy("word")
         .agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
-        .where(F.col("ordinary") + F.col("toxic") > 1)
+    ).toArrow()  # bounded by the sample
+    words = counted["word"].combine_chunks()
+    openings = pc.utf8_slice_codeunits(words, 0, PREFIX).dictionary_encode()
+    counts = np.column_stack([counted["ordinary"].to_numpy(), counted["toxic"].to_numpy()])
+    if not (counts.sum(axis=0) > 0).all():
+        nothing = Differences(words[:0], np.zeros(0))
+        return ClassModels(nothing, nothing, np.array([0.0, 0.0, CERTAIN if counts[:, 1].sum() else -CERTAIN]))
+    by_word, by_opening = (
+        np.log(p[:, 1] / p[:, 0]) for p in class_probabilities(counts, openings.indices.to_numpy(zero_copy_only=False))
     )
-    table = counted.toArrow()
-    counts = dict(zip(table["word"].to_pylist(), zip(table["ordinary"].to_pylist(), table["toxic"].to_pylist(), strict=True), strict=True))
-    by_word, by_opening = compare_counts(counts)
-    # A word whose counts add nothing to those of its opening letters needs no entry.
-    by_word = {w: d for w, d in by_word.items() if abs(d - by_opening[w[:PREFIX]]) > 0.01}
-    models = ClassModels(Differences(by_word), Differences(by_opening), np.zeros(3))
+    models = ClassModels(Differences(words, by_word), Differences(openings.dictionary, by_opening), np.array([0.0, 1.0, -4.0]))
     measured = sample.where(fold() == _CALIBRATION_FOLD)
     rows = score_columns(measured, models, raw=True).select("label", "per_word", "worst").toArrow()
     y = rows["label"].to_numpy()
-    x = np.column_stack([rows["per_word"].to_numpy(), rows["worst"].to_numpy(), np.ones(len(y))])
     if len(set(y.tolist())) == 2:
-        models.weights = fit_logistic(x, y)
-    else:
-        models.weights = np.array([0.0, 1.0, -4.0]) if counts else np.array([0.0, 0.0, -30.0])
+        models.weights = fit_logistic(np.column_stack([rows["per_word"].to_numpy(), rows["worst"].to_numpy(), np.ones(len(y))]), y)
     return models
 
 
@@ -236,8 +219,9 @@ def score_columns(
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Documents whose toxicity is below ``threshold``, with their own columns."""
-    scored = score_columns(docs, fit_toxicity(docs, labels), name="_toxicity")
-    return scored.where(F.col("_toxicity") < threshold).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    scored = score_columns(docs, fit_toxicity(docs, labels), name=score)
+    return scored.where(F.col(score) < threshold).drop(score)
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:

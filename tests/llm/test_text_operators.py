@@ -269,3 +269,49 @@ def test_empty_tables(spark, scratch):
         assert bpe.encode_documents(docs, path).count() == 0
         manifest = token_files.write_token_files(docs, path, os.path.join(scratch, "none"), 2)
         assert token_files.read_documents(manifest, os.path.join(scratch, "none")).count() == 0
+
+
+def test_smoothed_classes_are_distributions():
+    """Made-up counts: every class's word and opening probabilities sum to 1 and equal a plain version."""
+    words = ["stupid", "stupor", "stone", "a", "abcd", "abcde", "zoo"]
+    counts = np.array([[1, 9], [4, 0], [30, 2], [12, 3], [0, 1], [1, 0], [0, 2]])
+    openings = sorted({w[:4] for w in words})
+    by_word, by_opening = toxicity.class_probabilities(counts, np.array([openings.index(w[:4]) for w in words]))
+    assert np.allclose(by_word.sum(axis=0), 1) and np.allclose(by_opening.sum(axis=0), 1) and (by_word > 0).all()
+
+    def plain(table, shared):
+        weight = max(0.75 * sum(c[k] > 0 for c in table.values()) / sum(c[k] for c in table.values()) for k in (0, 1))
+        left = [sum(max(c[k] - 0.75, 0) for c in table.values()) for k in (0, 1)]
+        return {key: [(1 - weight) * max(c[k] - 0.75, 0) / left[k] + weight * shared[key][k] for k in (0, 1)] for key, c in table.items()}
+
+    table = dict(zip(words, counts.tolist(), strict=True))
+    kinds = {o: [sum(c[k] > 0 for w, c in table.items() if w[:4] == o) for k in (0, 1)] for o in openings}
+    everything = sum(map(sum, kinds.values()))
+    opened = plain(kinds, {o: [sum(c) / everything] * 2 for o, c in kinds.items()})
+    share = {w: sum(c) / sum(sum(d) for v, d in table.items() if v[:4] == w[:4]) for w, c in table.items()}
+    want = plain(table, {w: [p * share[w] for p in opened[w[:4]]] for w in words})
+    assert np.allclose(by_word, [want[w] for w in words])
+
+
+def test_toxicity_with_one_class(spark):
+    docs = spark.createDataFrame([(i, f"some words {i}") for i in range(20)] + [(99, None)], "doc_id long, text string")
+    for label in (0, 1):
+        labels = spark.createDataFrame([(i, 1, label) for i in range(20)], "doc_id long, quality int, toxic int")
+        scored = toxicity.score_columns(docs, toxicity.fit_toxicity(docs, labels))
+        assert all(abs(r.toxicity - label) < 1e-12 for r in scored.collect())
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    """Columns named like those that the stages make, or with a dot, come through unchanged."""
+    docs, labels = labelled(spark)
+    for name in ("_id", "_text", "_key", "_toxicity", "toxicity", "Quality_Score", "id_key", "text_key", "own_key", "mix_key", "a.b"):
+        docs = docs.withColumn(name, docs["doc_id"] * 2)
+    docs = docs.withColumn("source", docs["text"].substr(1, 1))
+    stages = [
+        lambda d: toxicity.drop_toxic(d, labels), lambda d: quality.keep_good(d, labels), simhash.drop_near_duplicates, mixing.mixed_documents
+    ]
+    for stage in stages:
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[i] == r["doc_id"] * 2 for r in rows for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source"))
