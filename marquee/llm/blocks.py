@@ -50,22 +50,26 @@ def add_text_columns(
     new = {f.name for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c not in new]
     source = docs.select(*[f"`{c}`" for c in dict.fromkeys([*kept, text_col])])
-    schema = T.StructType([source.schema[c] for c in kept] + fields)
+    # Spark hands over columns by name, which fails for names with a dot: number them instead.
+    column = {c: f"c{i}" for i, c in enumerate(source.columns)}
+    source = source.toDF(*column.values())
+    made_fields = [T.StructField(f"new{i}", f.dataType) for i, f in enumerate(fields)]
+    schema = T.StructType([source.schema[column[c]] for c in kept] + made_fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_cpu_count(1)
         compute = make()
         for batch in batches:
-            for part in text_slices(batch, text_col, max_bytes):
-                made = compute(pc.fill_null(part.column(text_col), ""))
+            for part in text_slices(batch, column[text_col], max_bytes):
+                made = compute(pc.fill_null(part.column(column[text_col]), ""))
                 for rows, columns in [(slice(0, part.num_rows), made)] if isinstance(made, list) else made:
                     old = part.slice(rows.start, rows.stop - rows.start)
                     yield pa.RecordBatch.from_arrays(
-                        [old.column(c) for c in kept] + [a if isinstance(a, pa.Array) else pa.array(a) for a in columns],
-                        names=[*kept, *(f.name for f in fields)],
+                        [old.column(column[c]) for c in kept] + [a if isinstance(a, pa.Array) else pa.array(a) for a in columns],
+                        names=schema.names,
                     )
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(run, schema).toDF(*kept, *(f.name for f in fields))
 
 
 class Words:
