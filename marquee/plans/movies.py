@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.access_log import parse_access_log, utc_day
 from marquee.functions.genres import genre_count, genre_mask, shared_genres
+from marquee.operators.history import known_before
 from marquee.operators.pairs import anchor_pair_sums, pair_cosine, pair_sums
 from marquee.operators.quality import anti_join_count, count_checks, unpivot_counts
 from marquee.operators.ranking import top_k, top_k_per_group
@@ -81,6 +82,19 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return current.select("user_id", "movie_id", "latest.rating", "latest.rated_at")
 
 
+def rating_history_features(ratings: DataFrame) -> DataFrame:
+    """Each rating with what was known before it about its member and its movie.
+
+    These are inputs for models that predict ratings: they hold nothing from the rating's own
+    second or later.  Rows without a rating or time are left out.
+    """
+    timed = ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
+    rows = timed.select("user_id", "movie_id", "rated_at", "rating")
+    rows = known_before(rows, ["user_id"], "rated_at", "rating", "member_ratings", "member_mean")
+    rows = known_before(rows, ["movie_id"], "rated_at", "rating", "movie_ratings", "movie_mean")
+    return known_before(rows, [], "rated_at", "rating", None, "overall_mean")
+
+
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings and mean rating for each of the 19 genres (every genre listed)."""
     per_movie = ratings.where(F.col("rating").isNotNull()).groupBy("movie_id").agg(
@@ -355,6 +369,10 @@ def run_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return current_ratings(_ratings(spark, folder))
 
 
+def run_rating_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_history_features(_ratings(spark, folder))
+
+
 def run_genre_rating_stats(spark, folder):
     return genre_rating_stats(_ratings(spark, folder), _movies(spark, folder))
 
@@ -546,6 +564,22 @@ SELECT * FROM (
 WHERE rank <= 10
 """
 
+CURRENT_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM ratings WHERE rating IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1
+"""
+
+RATING_HISTORY_FEATURES_SQL = """
+SELECT user_id, movie_id, rated_at, rating,
+  COUNT(*) OVER member AS member_ratings, AVG(rating) OVER member AS member_mean,
+  COUNT(*) OVER movie AS movie_ratings, AVG(rating) OVER movie AS movie_mean,
+  AVG(rating) OVER (ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overall_mean
+FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL
+WINDOW
+  member AS (PARTITION BY user_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+  movie AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 MOVIE_VIEWS_AND_RATERS_SQL = r"""
 WITH pages AS (
   SELECT split_part(regexp_extract(value, '"(\S+)\s(\S+)\s*(\S*)"', 2), '?', 1) AS path,

@@ -11,6 +11,8 @@ CASES = [
     (movies.run_movie_rating_stats, movies.MOVIE_RATING_STATS_SQL),
     (movies.run_top_rated_movies, movies.TOP_RATED_MOVIES_SQL),
     (movies.run_genre_rating_stats, movies.GENRE_RATING_STATS_SQL),
+    (movies.run_current_ratings, movies.CURRENT_RATINGS_SQL),
+    (movies.run_rating_history_features, movies.RATING_HISTORY_FEATURES_SQL),
     (movies.run_member_rating_activity, movies.MEMBER_RATING_ACTIVITY_SQL),
     (movies.run_ratings_by_age, movies.RATINGS_BY_AGE_SQL),
     (movies.run_ratings_monthly_volume, movies.RATINGS_MONTHLY_VOLUME_SQL),
@@ -100,3 +102,19 @@ def test_unknown_anchor_gives_no_rows(spark, medium_folder):
     assert movies.run_similar_movies(spark, medium_folder, anchor=987654321, support_above=0).count() == 0
     assert movies.run_anchor_pair_scores(spark, medium_folder, anchor=987654321).count() == 0
     assert movies.run_movie_title_for_id(spark, medium_folder, movie_id=987654321).count() == 0
+
+
+def test_history_holds_nothing_from_the_same_second(spark):
+    day = 86_400
+    rows = [(1, 7, 5, day), (1, 7, 5, day), (1, 8, 1, day + 1), (2, 7, 2, 3 * day), (None, 7, 4, 3 * day + 5), (None, 9, 3, 9 * day)]
+    rows += [(3, 7, None, day), (3, 7, 4, None)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
+    got = sorted(tuple(r)[2:] for r in movies.rating_history_features(ratings).collect())
+    assert got == [
+        (day, 5, 0, None, 0, None, None),
+        (day, 5, 0, None, 0, None, None),
+        (day + 1, 1, 2, 5.0, 0, None, 5.0),
+        (3 * day, 2, 0, None, 2, 5.0, 11 / 3),
+        (3 * day + 5, 4, 0, None, 3, 4.0, 13 / 4),
+        (9 * day, 3, 1, 4.0, 0, None, 17 / 5),
+    ]
