@@ -1,17 +1,21 @@
-"""Token counts of documents, from counts per distinct pre-token.
+"""Token counts of documents, from the pieces of each distinct pre-token of the corpus.
 
 A pre-token here is a word with the white space before it: byte-level tokenizers never
-merge across that boundary.  A block's texts are cut into pre-tokens and each distinct one
-is given to the tokenizer once, which says only how many pieces it has.  These counts are
-joined to the documents' pre-token frequencies and summed, so the ids of the texts are
-never built.
+merge across that boundary.  Texts are cut into pre-tokens in blocks, each kept as its
+distinct pre-tokens and how often each document has them.  All blocks' pre-tokens are then
+sorted, so equal ones meet and the tokenizer says just once how many pieces they have.
+These numbers go back to the blocks that asked for them, are joined to the documents'
+frequencies and summed.  The ids of the texts are never built, and what moves grows with the
+distinct pre-tokens per block, not with the square of the corpus.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.blocks import add_text_columns
+from marquee.llm.blocks import add_text_columns, text_slices
 from marquee.llm.tables import read_corpus
+from marquee.session import remove_own_folder, scratch_path
 
 # What tokenizers' patterns call white space; Python and Arrow add control characters.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -102,34 +107,115 @@ def pre_token_frequencies(texts: pa.Array) -> tuple[list[str], np.ndarray, np.nd
     return vocabulary, keys // len(vocabulary) if len(keys) else keys, keys % len(vocabulary) if len(keys) else keys, counts
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``n_bytes`` (UTF-8) and ``n_tokens``, without special tokens added.
+def count_distinct(batches: Iterator[pa.RecordBatch], counter: PieceCounter) -> Iterator[pa.RecordBatch]:
+    """Rows (word, block, place) sorted by word, with the pieces of each word, counted once."""
+    last, last_pieces = None, 0
+    for batch in batches:
+        coded = batch.column("word").dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        if not words:
+            continue
+        known = int(words[0] == last)  # a word may go on from the batch before
+        pieces = np.concatenate([[last_pieces] * known, counter.count(words[known:])]).astype(np.int64)
+        last, last_pieces = words[-1], pieces[-1]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("block"), batch.column("place"), pa.array(pieces[coded.indices.to_numpy()])],
+            names=["block", "place", "pieces"],
+        )
 
-    For byte-level ``.json`` files.  A sentencepiece ``.model`` normalises and merges over
-    spaces, so its texts are counted whole.  Null texts count as empty, with 0 of both.
-    Input columns are kept; one already named like a new column is replaced.
-    """
-    with open(tokenizer_path, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def make():
-        counter = piece_counter(tokenizer_path, shared.value)
+def _check_byte_level(content: bytes) -> None:
+    tokenizer = json.loads(content)
+    cut = tokenizer.get("pre_tokenizer") or {}
+    if tokenizer.get("normalizer") or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or not cut.get("use_regex", True):
+        raise ValueError("expected a byte-level tokenizer that neither changes texts nor adds a space before them")
 
-        def compute(texts: pa.Array) -> list:
-            n_bytes = pc.binary_length(texts).cast(pa.int64())
-            if counter.sentencepiece:
-                return [n_bytes, counter.count(texts.to_pylist())]
-            vocabulary, document, pre_token, frequency = pre_token_frequencies(texts)
-            pieces = counter.count(vocabulary)
-            total = np.bincount(document, weights=pieces[pre_token] * frequency, minlength=len(texts))
-            return [n_bytes, total.astype(np.int64)]
 
-        return compute
+def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``n_bytes`` (UTF-8) and ``n_tokens``, without special tokens added.
 
-    return add_text_columns(
-        docs, "text", make, [T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())], keep
+    For byte-level ``.json`` files; others raise ``ValueError``.  A sentencepiece ``.model``
+    normalises and merges over spaces, so its texts are counted whole.  Null texts count as
+    empty, with 0 of both.  Input columns (``keep``: only these) are kept; one already named
+    like a new column is replaced.  They are stored with the blocks and checkpointed with the
+    result, so name the few that are needed.
+    """
+    spark = docs.sparkSession
+    with open(tokenizer_path, "rb") as file:
+        content = file.read()
+    shared = spark.sparkContext.broadcast(content)
+    new = [T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())]
+    if tokenizer_path.endswith(".model"):
+
+        def count_whole():
+            counter = piece_counter(tokenizer_path, shared.value)
+            return lambda texts: [pc.binary_length(texts).cast(pa.int64()), counter.count(texts.to_pylist())]
+
+        return add_text_columns(docs, "text", count_whole, new, keep)
+
+    _check_byte_level(content)
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in {f.name for f in new}]
+    # Columns are numbered on the way, so that their names can't clash or hold a dot.
+    numbered = {f"c{i}": c for i, c in enumerate(kept)}
+    source = docs.select(*[F.col(f"`{c}`").alias(n) for n, c in numbered.items()], F.col("text").alias("text"))
+    own = [source.schema[n] for n in numbered] + [T.StructField("n_bytes", T.LongType())]
+    schema = T.StructType(
+        [
+            T.StructField("block", T.LongType()),
+            T.StructField("docs", T.ArrayType(T.StructType(own))),
+            T.StructField("words", T.ArrayType(T.StringType())),
+            *(T.StructField(name, T.BinaryType()) for name in ("distinct", "steps", "frequency")),
+        ]
     )
 
+    def make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        serial = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                texts = pc.fill_null(part.column("text"), "")
+                words, document, place, frequency = pre_token_frequencies(texts)
+                columns = [*(part.column(n) for n in numbered), pc.binary_length(texts).cast(pa.int64())]
+                rows = pa.StructArray.from_arrays(columns, names=[f.name for f in own])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([serial], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                        pa.array([words], pa.list_(pa.string())),
+                        # Places ascend within a document: their steps are small and compress well.
+                        pa.array([np.bincount(document, minlength=len(rows)).astype(np.int32).tobytes()]),
+                        pa.array([np.diff(place, prepend=0).astype(np.int32).tobytes()]),
+                        pa.array([frequency.astype(np.int32).tobytes()]),
+                    ],
+                    names=schema.names,
+                )
+                serial += 1
+
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_distinct(batches, piece_counter(tokenizer_path, shared.value))
+
+    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+        pieces = np.zeros(answers.num_rows, np.int64)
+        pieces[answers["place"].to_numpy()] = answers["pieces"].to_numpy()
+        distinct, steps, frequency = (np.frombuffer(block[n][0].as_py(), np.int32) for n in ("distinct", "steps", "frequency"))
+        document = np.repeat(np.arange(len(distinct)), distinct)
+        tokens = np.bincount(document, weights=pieces[np.cumsum(steps, dtype=np.int64)] * frequency, minlength=len(distinct))
+        rows = block["docs"].combine_chunks().flatten()
+        return pa.table([*rows.flatten(), pa.array(tokens.astype(np.int64))], names=[*(f.name for f in own), "n_tokens"])
+
+    path = scratch_path(spark, "token_counts")
+    try:
+        source.mapInArrow(make_blocks, schema).write.option("compression", "zstd").parquet(path)
+        blocks = spark.read.schema(schema).parquet(path)
+        asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
+        answers = asked.repartition("word").sortWithinPartitions("word").mapInArrow(count_pieces, "block long, place int, pieces long")
+        frequencies = blocks.drop("words").groupBy("block")
+        counted = frequencies.cogroup(answers.groupBy("block")).applyInArrow(add_up, T.StructType([*own, new[1]]))
+        return counted.checkpoint().toDF(*kept, *(f.name for f in new))
+    finally:
+        remove_own_folder(spark, path)
+
 
 def run_token_counts(spark: SparkSession, folder: str, tokenizer_path: str | None = None, limit: int = 1024) -> DataFrame:
     """Tokens per document, and whether they exceed a context of ``limit`` tokens."""

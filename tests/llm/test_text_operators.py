@@ -67,6 +67,30 @@ def test_token_counts_equal_the_library(docs, texts):
         assert r.n_bytes == len(texts[r.doc_id].encode())
 
 
+def test_each_distinct_pre_token_is_counted_once():
+    class Counter:
+        asked = []
+
+        def count(self, words):
+            self.asked += words
+            return np.array([len(w) for w in words])
+
+    words = sorted(["a", " the", "bcd", " x"] * 3 + [" the"] * 9)
+    batches = [
+        pa.RecordBatch.from_pydict({"word": words[i : i + 4], "block": list(range(i, i + len(words[i : i + 4]))), "place": [0] * len(words[i : i + 4])})
+        for i in range(0, len(words), 4)
+    ]
+    got = pa.Table.from_batches(token_counts.count_distinct(batches, Counter()))
+    assert got["pieces"].to_pylist() == list(map(len, words)) and got["block"].to_pylist() == list(range(len(words)))
+    assert sorted(Counter.asked) == sorted(set(words))
+
+
+@needs_tokenizers
+def test_only_byte_level_files_are_counted_by_pre_token(docs):
+    with pytest.raises(ValueError):
+        token_counts.count_tokens(docs, os.path.join(FOLDER, "word_bpe_49k.json"))
+
+
 @needs_tokenizers
 def test_token_files_round_trip(docs, texts, scratch):
     path, folder = os.path.join(FOLDER, "word_bpe_49k.json"), os.path.join(scratch, "tokens")
