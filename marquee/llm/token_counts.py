@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.blocks import add_text_columns, text_slices
+from marquee.llm.blocks import BLOCK_BYTES, add_text_columns, text_slices
+from marquee.llm.language_model import pack, unpack
 from marquee.llm.tables import read_corpus
 from marquee.session import remove_own_folder, scratch_path
 
@@ -124,6 +125,20 @@ def count_distinct(batches: Iterator[pa.RecordBatch], counter: PieceCounter) ->
         )
 
 
+def gather(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``max_bytes`` of text, from smaller or larger ones."""
+    waiting, size = [], 0
+    for batch in batches:
+        for part in text_slices(batch, column, max_bytes):
+            waiting.append(part)
+            size += pc.sum(pc.binary_length(part.column(column))).as_py() or 0
+            if size >= max_bytes // 2:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _check_byte_level(content: bytes) -> None:
     tokenizer = json.loads(content)
     cut = tokenizer.get("pre_tokenizer") or {}
@@ -172,25 +187,24 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
         from pyspark import TaskContext
 
         serial = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                texts = pc.fill_null(part.column("text"), "")
-                words, document, place, frequency = pre_token_frequencies(texts)
-                columns = [*(part.column(n) for n in numbered), pc.binary_length(texts).cast(pa.int64())]
-                rows = pa.StructArray.from_arrays(columns, names=[f.name for f in own])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([serial], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                        pa.array([words], pa.list_(pa.string())),
-                        # Places ascend within a document: their steps are small and compress well.
-                        pa.array([np.bincount(document, minlength=len(rows)).astype(np.int32).tobytes()]),
-                        pa.array([np.diff(place, prepend=0).astype(np.int32).tobytes()]),
-                        pa.array([frequency.astype(np.int32).tobytes()]),
-                    ],
-                    names=schema.names,
-                )
-                serial += 1
+        for part in gather(batches, "text", 2 * BLOCK_BYTES):
+            texts = pc.fill_null(part.column("text"), "")
+            words, document, place, frequency = pre_token_frequencies(texts)
+            columns = [*(part.column(n) for n in numbered), pc.binary_length(texts).cast(pa.int64())]
+            rows = pa.StructArray.from_arrays(columns, names=[f.name for f in own])
+            # Places ascend within a document: their steps are small and compress well.
+            steps = np.diff(place, prepend=0)
+            steps[np.flatnonzero(np.diff(document)) + 1] = place[np.flatnonzero(np.diff(document)) + 1]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([serial], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                    pa.array([words], pa.list_(pa.string())),
+                    *(pa.array([pack(v)]) for v in (np.bincount(document, minlength=len(rows)), steps, frequency)),
+                ],
+                names=schema.names,
+            )
+            serial += 1
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count_distinct(batches, piece_counter(tokenizer_path, shared.value))
@@ -198,9 +212,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         pieces = np.zeros(answers.num_rows, np.int64)
         pieces[answers["place"].to_numpy()] = answers["pieces"].to_numpy()
-        distinct, steps, frequency = (np.frombuffer(block[n][0].as_py(), np.int32) for n in ("distinct", "steps", "frequency"))
+        distinct, steps, frequency = (unpack(block[n][0].as_py()) for n in ("distinct", "steps", "frequency"))
         document = np.repeat(np.arange(len(distinct)), distinct)
-        tokens = np.bincount(document, weights=pieces[np.cumsum(steps, dtype=np.int64)] * frequency, minlength=len(distinct))
+        place = np.cumsum(steps)
+        place -= np.repeat((place - steps)[(np.cumsum(distinct) - distinct)[distinct > 0]], distinct[distinct > 0])
+        tokens = np.bincount(document, weights=pieces[place] * frequency, minlength=len(distinct))
         rows = block["docs"].combine_chunks().flatten()
         return pa.table([*rows.flatten(), pa.array(tokens.astype(np.int64))], names=[*(f.name for f in own), "n_tokens"])
 
