@@ -34,7 +34,11 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PRE_TOKEN = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _RE2_SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _UNEVEN_SPACE = f"[{_RE2_SPACE}] | [{_RE2_SPACE}]|^ | $"
+# Signs that close a word are a pre-token of their own; without them far fewer words differ.
+_CLOSING = ".,;:!?"
+_CLOSED_WORD = rf"([\pL\pN])[{_CLOSING}]+$"
 _COUNT_AT_ONCE = 20_000
+_USUAL_PIECES = 3  # numbers of pieces are only sent back where they differ from this
 
 
 class PieceCounter:
@@ -72,6 +76,19 @@ def piece_counter(name: str, content: bytes) -> PieceCounter:
     return PieceCounter(name, content)
 
 
+def split_closing(pre_tokens: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Cut closing signs off: distinct parts, and the places of each one's word and signs (or -1)."""
+    cut = pc.replace_substring_regex(pa.array(pre_tokens, pa.string()), _CLOSED_WORD, r"\1")
+    coded = cut.dictionary_encode()
+    parts, word = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    closing = np.full(len(pre_tokens), -1, np.int64)
+    place: dict[str, int] = {}
+    for i in np.flatnonzero(pc.not_equal(cut, pa.array(pre_tokens, pa.string())).to_numpy(zero_copy_only=False)).tolist():
+        signs = pre_tokens[i][len(parts[word[i]]) :]
+        closing[i] = place.setdefault(signs, len(parts) + len(place))
+    return parts + list(place), word, closing
+
+
 def pre_token_frequencies(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pre-tokens of a block, and (document, pre-token, frequency) triples."""
     uneven = pc.match_substring_regex(texts, _UNEVEN_SPACE).to_numpy(zero_copy_only=False)
@@ -101,8 +118,12 @@ def pre_token_frequencies(texts: pa.Array) -> tuple[list[str], np.ndarray, np.nd
                 vocabulary.append(word)
             more_codes.append(place[word])
             more_owner.append(d)
-    keys = np.concatenate([owner, np.array(more_owner, np.int64)]) * len(vocabulary)
-    keys = np.sort(keys + np.concatenate([codes, np.array(more_codes, np.int64)]))
+    owner = np.concatenate([owner, np.array(more_owner, np.int64)])
+    codes = np.concatenate([codes, np.array(more_codes, np.int64)])
+    vocabulary, word, closing = split_closing(vocabulary)
+    closed = closing[codes] >= 0
+    keys = np.concatenate([owner, owner[closed]]) * len(vocabulary)
+    keys = np.sort(keys + np.concatenate([word[codes], closing[codes[closed]]]))
     begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
     keys, counts = keys[begins], np.diff(np.append(begins, len(keys)))
     return vocabulary, keys // len(vocabulary) if len(keys) else keys, keys % len(vocabulary) if len(keys) else keys, counts
@@ -144,6 +165,8 @@ def _check_byte_level(content: bytes) -> None:
     cut = tokenizer.get("pre_tokenizer") or {}
     if tokenizer.get("normalizer") or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or not cut.get("use_regex", True):
         raise ValueError("expected a byte-level tokenizer that neither changes texts nor adds a space before them")
+    if any(set(token["content"]) & set(_CLOSING) or re.search(r"\s", token["content"]) for token in tokenizer.get("added_tokens", [])):
+        raise ValueError(f"added tokens must hold no white space and none of {_CLOSING}")
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None = None) -> DataFrame:
@@ -207,10 +230,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
             serial += 1
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return count_distinct(batches, piece_counter(tokenizer_path, shared.value))
+        for counted in count_distinct(batches, piece_counter(tokenizer_path, shared.value)):
+            yield counted.filter(pc.not_equal(counted.column("pieces"), _USUAL_PIECES))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        pieces = np.zeros(answers.num_rows, np.int64)
+        pieces = np.full(block["n_words"][0].as_py(), _USUAL_PIECES, np.int64)
         pieces[answers["place"].to_numpy()] = answers["pieces"].to_numpy()
         distinct, steps, frequency = (unpack(block[n][0].as_py()) for n in ("distinct", "steps", "frequency"))
         document = np.repeat(np.arange(len(distinct)), distinct)
@@ -226,7 +250,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
         blocks = spark.read.schema(schema).parquet(path)
         asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
         answers = asked.repartition("word").sortWithinPartitions("word").mapInArrow(count_pieces, "block long, place int, pieces long")
-        frequencies = blocks.drop("words").groupBy("block")
+        frequencies = blocks.withColumn("n_words", F.size("words")).drop("words").groupBy("block")
         counted = frequencies.cogroup(answers.groupBy("block")).applyInArrow(add_up, T.StructType([*own, new[1]]))
         return counted.checkpoint().toDF(*kept, *(f.name for f in new))
     finally:

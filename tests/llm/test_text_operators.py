@@ -85,6 +85,15 @@ def test_each_distinct_pre_token_is_counted_once():
     assert sorted(Counter.asked) == sorted(set(words))
 
 
+@needs_tokenizers
+def test_closing_signs_are_counted_apart(spark):
+    texts = ["end. end.. end?! (end). 3.14, it's; x<|endoftext|>. ... .a! é: ²! a.\u0301 'll, end.\nend;\n\n", "!", "end.", " ."]
+    library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = token_counts.count_tokens(docs, os.path.join(FOLDER, "byte_bpe_50k.json"), keep=["doc_id"]).collect()
+    assert {r.doc_id: r.n_tokens for r in got} == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 @needs_tokenizers
 def test_only_byte_level_files_are_counted_by_pre_token(docs):
     with pytest.raises(ValueError):
