@@ -151,11 +151,12 @@ def gather(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
     waiting, size = [], 0
     for batch in batches:
         for part in text_slices(batch, column, max_bytes):
-            waiting.append(part)
-            size += pc.sum(pc.binary_length(part.column(column))).as_py() or 0
-            if size >= max_bytes // 2:
+            more = pc.sum(pc.binary_length(part.column(column))).as_py() or 0
+            if waiting and size + more > max_bytes:
                 yield pa.concat_batches(waiting)
                 waiting, size = [], 0
+            waiting.append(part)
+            size += more
     if waiting:
         yield pa.concat_batches(waiting)
 
@@ -202,7 +203,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
             T.StructField("block", T.LongType()),
             T.StructField("docs", T.ArrayType(T.StructType(own))),
             T.StructField("words", T.ArrayType(T.StringType())),
-            *(T.StructField(name, T.BinaryType()) for name in ("distinct", "steps", "frequency")),
+            *(T.StructField(name, T.BinaryType()) for name in ("distinct", "low_steps", "high_steps", "frequency")),
         ]
     )
 
@@ -215,7 +216,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
             words, document, place, frequency = pre_token_frequencies(texts)
             columns = [*(part.column(n) for n in numbered), pc.binary_length(texts).cast(pa.int64())]
             rows = pa.StructArray.from_arrays(columns, names=[f.name for f in own])
-            # Places ascend within a document: their steps are small and compress well.
+            # Places ascend within a document: their steps are small and compress well,
+            # even better with the low bytes apart from the others.
             steps = np.diff(place, prepend=0)
             steps[np.flatnonzero(np.diff(document)) + 1] = place[np.flatnonzero(np.diff(document)) + 1]
             yield pa.RecordBatch.from_arrays(
@@ -223,7 +225,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
                     pa.array([serial], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
                     pa.array([words], pa.list_(pa.string())),
-                    *(pa.array([pack(v)]) for v in (np.bincount(document, minlength=len(rows)), steps, frequency)),
+                    *(pa.array([pack(v)]) for v in (np.bincount(document, minlength=len(rows)), steps & 255, steps >> 8, frequency)),
                 ],
                 names=schema.names,
             )
@@ -236,7 +238,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         pieces = np.full(block["n_words"][0].as_py(), _USUAL_PIECES, np.int64)
         pieces[answers["place"].to_numpy()] = answers["pieces"].to_numpy()
-        distinct, steps, frequency = (unpack(block[n][0].as_py()) for n in ("distinct", "steps", "frequency"))
+        distinct, low, high, frequency = (unpack(block[n][0].as_py()) for n in ("distinct", "low_steps", "high_steps", "frequency"))
+        steps = low + (high << 8)
         document = np.repeat(np.arange(len(distinct)), distinct)
         place = np.cumsum(steps)
         place -= np.repeat((place - steps)[(np.cumsum(distinct) - distinct)[distinct > 0]], distinct[distinct > 0])
