@@ -4,7 +4,7 @@ A pre-token here is a word with the white space before it: byte-level tokenizers
 merge across that boundary.  Texts are cut into pre-tokens in blocks, each kept as its
 distinct pre-tokens and how often each document has them.  All blocks' pre-tokens are then
 sorted, so equal ones meet and the tokenizer says just once how many pieces they have.
-These numbers go back to the blocks that asked for them, are joined to the documents'
+These numbers go back, packed, to the blocks that asked for them, are joined to the documents'
 frequencies and summed.  The ids of the texts are never built, and what moves grows with the
 distinct pre-tokens per block, not with the square of the corpus.
 """
@@ -12,6 +12,7 @@ distinct pre-tokens per block, not with the square of the corpus.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -38,7 +39,7 @@ _UNEVEN_SPACE = f"[{_RE2_SPACE}] | [{_RE2_SPACE}]|^ | $"
 _CLOSING = ".,;:!?"
 _CLOSED_WORD = rf"([\pL\pN])[{_CLOSING}]+$"
 _COUNT_AT_ONCE = 20_000
-_USUAL_PIECES = 3  # numbers of pieces are only sent back where they differ from this
+_ANSWERS_AT_ONCE = 1 << 20
 
 
 class PieceCounter:
@@ -146,6 +147,37 @@ def count_distinct(batches: Iterator[pa.RecordBatch], counter: PieceCounter) ->
         )
 
 
+def pack_answers(batches: Iterator[pa.RecordBatch], max_rows: int = _ANSWERS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Rows (block, place, pieces) packed into one row per block for every ``max_rows`` or so."""
+    waiting, size = [], 0
+    for batch in itertools.chain(batches, [None]):
+        if waiting and (batch is None or size >= max_rows):
+            block, place, pieces = (column.to_numpy() for column in pa.Table.from_batches(waiting).select(["block", "place", "pieces"]))
+            order = np.lexsort((place, block))
+            begins = np.flatnonzero(np.diff(block[order], prepend=-1))
+            own = np.split(order, begins[1:])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(block[order[begins]]),
+                    pa.array([pack(np.diff(place[rows], prepend=0)) for rows in own]),
+                    pa.array([pack(pieces[rows]) for rows in own]),
+                ],
+                names=["block", "steps", "pieces"],
+            )
+            waiting, size = [], 0
+        if batch is not None:
+            waiting.append(batch)
+            size += len(batch)
+
+
+def unpack_answers(answers: pa.Table, n_words: int) -> np.ndarray:
+    """The pieces of each of a block's ``n_words`` pre-tokens, from its packed rows."""
+    out = np.zeros(n_words, np.int64)
+    for steps, pieces in zip(answers["steps"].to_pylist(), answers["pieces"].to_pylist()):
+        out[np.cumsum(unpack(steps))] = unpack(pieces)
+    return out
+
+
 def gather(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Batches of about ``max_bytes`` of text, from smaller or larger ones."""
     waiting, size = [], 0
@@ -230,12 +262,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
             serial += 1
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counted in count_distinct(batches, piece_counter(tokenizer_path, shared.value)):
-            yield counted.filter(pc.not_equal(counted.column("pieces"), _USUAL_PIECES))
+        return pack_answers(count_distinct(batches, piece_counter(tokenizer_path, shared.value)))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        pieces = np.full(block["n_words"][0].as_py(), _USUAL_PIECES, np.int64)
-        pieces[answers["place"].to_numpy()] = answers["pieces"].to_numpy()
+        pieces = unpack_answers(answers, block["n_words"][0].as_py())
         distinct, steps, frequency = (unpack(block[n][0].as_py()) for n in ("distinct", "steps", "frequency"))
         document = np.repeat(np.arange(len(distinct)), distinct)
         place = np.cumsum(steps)
@@ -249,7 +279,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str] | None =
         source.mapInArrow(make_blocks, schema).write.option("compression", "zstd").parquet(path)
         blocks = spark.read.schema(schema).parquet(path)
         asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
-        answers = asked.repartition("word").sortWithinPartitions("word").mapInArrow(count_pieces, "block long, place int, pieces long")
+        answers = asked.repartition("word").sortWithinPartitions("word").mapInArrow(count_pieces, "block long, steps binary, pieces binary")
         frequencies = blocks.withColumn("n_words", F.size("words")).drop("words").groupBy("block")
         counted = frequencies.cogroup(answers.groupBy("block")).applyInArrow(add_up, T.StructType([*own, new[1]]))
         return counted.checkpoint().toDF(*kept, *(f.name for f in new))

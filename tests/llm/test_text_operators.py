@@ -85,6 +85,20 @@ def test_each_distinct_pre_token_is_counted_once():
     assert sorted(Counter.asked) == sorted(set(words))
 
 
+def test_counts_go_back_to_their_blocks_packed():
+    rnd = np.random.default_rng(1)
+    blocks = {2: rnd.integers(0, 9, 40_000), 5 << 32: rnd.integers(0, 300, 20_000), 7: np.array([4])}
+    rows = [(b, i, n) for b, pieces in blocks.items() for i, n in enumerate(pieces.tolist())]
+    rnd.shuffle(rows)
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64()))]
+    counted = pa.Table.from_arrays(columns, names=["block", "place", "pieces"])
+    got = pa.Table.from_batches(token_counts.pack_answers(iter(counted.to_batches(max_chunksize=1_000)), max_rows=25_000))
+    assert len(got) <= 3 * 3 and got.nbytes < 3 * len(rows)
+    for block, pieces in blocks.items():
+        own = got.filter(pa.array([b == block for b in got["block"].to_pylist()]))
+        assert token_counts.unpack_answers(own, len(pieces)).tolist() == pieces.tolist()
+
+
 @needs_tokenizers
 def test_closing_signs_are_counted_apart(spark):
     texts = ["end. end.. end?! (end). 3.14, it's; x<|endoftext|>. ... .a! é: ²! a.\u0301 'll, end.\nend;\n\n", "!", "end.", " ."]
