Nearest vectors: sort and copy less while rescoring (op8_nearest_vectors)

Symptom: op8_nearest_vectors spent 1389 Python CPU seconds per GB of input, most of it after the codes had already chosen the candidates.
Evidence: about half of a block's 8192 vectors reach the rescoring of each query. Joining two index lists by hashing, fully sorting all their scores and copying them in one piece took three quarters of a block's time; comparing the codes took a tenth.
Fix: mark candidates in a mask, sort only the scores that reach the k-th, and copy vectors in parts that fit a core's cache. The candidates, their scores and the order of ties are the same.
Effect: at 0.6 GB of input CPU 180 -> 140 s, shuffle 0.16 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 69 -> 103 MB; at 6 GB of input CPU 6571 -> 2786 s, shuffle 13.23 -> 13.23 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 74 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 134 -> 152 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -22,6 +22,7 @@ from marquee.llm.tables import read_corpus
 
 _PLANES = 8
 _QUERIES_AT_ONCE = 32
+_ROWS_AT_ONCE = 512
 
 
 def rotation(dimension: int, seed: int = 5) -> np.ndarray:
@@ -54,6 +55,22 @@ def estimate(codes: np.ndarray, fit: np.ndarray, queries: np.ndarray) -> np.ndar
     return on_signs / math.sqrt(dimension) / fit
 
 
+def exact_scores(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of the chosen rows with a query, copied in parts that fit a core's cache."""
+    parts = [rows[i : i + _ROWS_AT_ONCE] for i in range(0, len(rows), _ROWS_AT_ONCE)]
+    return np.concatenate([np.einsum("ij,j->i", vectors.take(part, axis=0), query) for part in parts] or [np.empty(0)])
+
+
+def best_first(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Indexes of the ``k`` highest scores in order; ties go to the smaller id."""
+    lowest_first = -scores
+    reach = np.arange(len(scores))
+    if len(scores) > k > 0:
+        # Everything tied with the k-th score stays, so that the ids decide; so does NaN, which sorts last.
+        reach = np.flatnonzero(~(lowest_first > np.partition(lowest_first, k - 1)[k - 1]))
+    return reach[np.lexsort((ids[reach], lowest_first[reach]))[:k]]
+
+
 def search_block(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, width: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,11 +95,12 @@ def search_block(
             chosen = np.flatnonzero(guess > -np.inf)
             if len(chosen) > 3 * k:
                 first = np.argpartition(guess, -2 * k)[-2 * k :]
-                exact = np.einsum("ij,j->i", vectors[first], query)
-                chosen = np.flatnonzero(guess + spare >= np.partition(exact, -k)[-k])
-                chosen = np.union1d(chosen, first)
-            score = np.einsum("ij,j->i", vectors[chosen], query)
-            best = np.lexsort((ids[chosen], -score))[:k]
+                exact = exact_scores(vectors, first, query)
+                promising = guess + spare >= np.partition(exact, -k)[-k]
+                promising[first] = True
+                chosen = np.flatnonzero(promising)
+            score = exact_scores(vectors, chosen, query)
+            best = best_first(ids[chosen], score, k)
             found.append((np.full(len(best), some_ids[q]), ids[chosen[best]], score[best]))
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
