Running history: one window per group instead of joining sums back (rating_history_features)

Symptom: rating_history_features wrote 479 MB and read 610 MB of shuffle for a million ratings, a table of about 0.01 GB.
Evidence: each of its three steps summed the ratings per second and joined the sums back to them. Every step read its input twice, so the first ones were planned again and again: 25 joins and 86 exchanges.
Fix: totals of earlier days now enter each day as one more row, and a running sum within the day does the rest. Nothing is joined, and Spark drops the earlier steps where only their input is needed. Everybody's ratings are cut into hours, so that they spread as well.
Effect: at 1 GB of input CPU 694 -> 268 s, shuffle 4.69 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.34 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2952 -> 1019 s, shuffle 26.86 -> 10.49 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.03 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 745 -> 307 s, shuffle 4.36 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.33 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -1,24 +1,43 @@
 """What was known before each row: counts and means over all earlier rows of its group.
 
-Rows are first summed per group and second, so repeats are combined before they move.
-Running totals are then taken within each day and over the days, and added up: no task
-sees more than the seconds of one day or the days of one group, however many rows a popular
-group has.
+Time is cut into spans.  The totals of each group and span are added up over the spans first, and
+what they come to enters every span as one more row before its own.  A running sum within the span
+does the rest, so rows move once, and those of a popular group go to as many tasks as it has spans.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_DAY = 86_400
+_HOUR = 3_600
+_DAY = 24 * _HOUR
+
 
+def _with_sums_before(rows: DataFrame, keys: list[str], time: str, spans: list[int]) -> DataFrame:
+    """Add ``_n_before`` and ``_sum_before``: ``_n`` and ``_sum`` added up over the group's earlier rows.
 
-def _same(left: DataFrame, right: DataFrame, columns: list[str]):
-    """Equal in all ``columns``; NULLs equal each other."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"_{c}"]) for c in columns])
+    ``spans`` are the seconds of a span, of a span of spans, and so on.
+    """
+    sums = [F.sum(c).alias(c) for c in ("_n", "_sum")]
+    columns, group = rows.columns, keys
+    if spans:
+        start = f"_{time}"
+        rows = rows.withColumn(start, F.floor(F.col(time) / spans[0]) * spans[0])
+        totals = _with_sums_before(rows.groupBy(*keys, start).agg(*sums), keys, start, spans[1:])
+        brought = totals.select(
+            *keys,
+            start,
+            (F.col(start) - 1).cast(rows.schema[time].dataType).alias(time),
+            F.col("_n_before").alias("_n"),
+            F.col("_sum_before").alias("_sum"),
+            F.lit(True).alias("_brought"),
+        )
+        rows = rows.withColumn("_brought", F.lit(False)).unionByName(brought, allowMissingColumns=True)
+        group = [*keys, start]
+    before = Window.partitionBy(*group).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("_n", "_sum")})
+    return (rows.where(~F.col("_brought")) if spans else rows).select(*columns, "_n_before", "_sum_before")
 
 
 def known_before(df: DataFrame, keys: list[str], time: str, value: str, count: str | None, mean: str) -> DataFrame:
@@ -28,21 +47,8 @@ def known_before(df: DataFrame, keys: list[str], time: str, value: str, count: s
     seconds; those of the same second are not among them.  ``time`` and the whole numbers in
     ``value`` must not be NULL.  Without earlier rows the number is 0 and the mean NULL.
     """
-    day = F.floor(F.col(time) / _DAY).alias("_day")
-    per_second = df.groupBy(*keys, day, time).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
-    per_day = per_second.groupBy(*keys, "_day").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
-
-    def running(rows: DataFrame, group: list[str], order: str, suffix: str) -> DataFrame:
-        before = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        sums = [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c + suffix) for c in ("_n", "_sum")]
-        return rows.select(*keys, *dict.fromkeys(["_day", order]), *sums)
-
-    days = running(per_day, keys, "_day", "_days")
-    days = days.withColumnsRenamed({c: f"_{c}" for c in [*keys, "_day"]})
-    seconds = running(per_second, [*keys, "_day"], time, "_today")
-    n, total = F.col("_n_days") + F.col("_n_today"), F.col("_sum_days") + F.col("_sum_today")
-    known = seconds.join(days, _same(seconds, days, [*keys, "_day"])).select(
-        *[F.col(c).alias(f"_{c}") for c in [*keys, time]], n.alias("_known"), F.try_divide(total, n).alias("_mean")
-    )
-    new = [F.col("_known").alias(count)] if count else []
-    return df.join(known, _same(df, known, [*keys, time])).select(*[df[c] for c in df.columns], *new, F.col("_mean").alias(mean))
+    rows = df.select("*", F.lit(1).alias("_n"), F.col(value).alias("_sum"))
+    # Without keys all rows are one group, which needs shorter spans to spread.
+    known = _with_sums_before(rows, keys, time, [_DAY] if keys else [_HOUR, _DAY])
+    new = [F.col("_n_before").alias(count)] if count else []
+    return known.select(*df.columns, *new, F.try_divide("_sum_before", "_n_before").alias(mean))

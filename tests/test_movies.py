@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.history import known_before
 from marquee.operators.pairs import pair_cosine, pair_sums
 from marquee.plans import movies
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -118,3 +119,27 @@ def test_history_holds_nothing_from_the_same_second(spark):
         (3 * day + 5, 4, 0, None, 3, 4.0, 13 / 4),
         (9 * day, 3, 1, 4.0, 0, None, 17 / 5),
     ]
+
+
+def test_history_moves_ratings_once_per_group_and_never_joins(spark, medium_folder):
+    plan = movies.run_rating_history_features(spark, medium_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    # Three each for member and movie: totals per day, their order, the ratings.  For everybody there
+    # are hours within days, whose totals are few.
+    assert plan.count("Exchange") == 12
+
+
+def test_known_before_at_span_borders_with_null_keys_and_any_whole_time(spark):
+    times = [-86_401, -86_400, -1, 0, 3_599, 3_600, 86_399, 86_400, 86_400, 10 * 86_400]
+    rows = [(key, t, i) for key in (None, 1) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "key int, time int, value int")
+    for keys in (["key"], []):
+        got = known_before(df, keys, "time", "value", "n", "mean")
+        assert got.schema["time"].dataType == df.schema["time"].dataType
+        assert got.columns == ["key", "time", "value", "n", "mean"]
+        expected = []
+        for key, t, value in rows:
+            earlier = [v for k, at, v in rows if at < t and (k == key or not keys)]
+            expected.append((key, t, value, len(earlier), sum(earlier) / len(earlier) if earlier else None))
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+    assert known_before(df.limit(0), ["key"], "time", "value", "n", "mean").count() == 0
